@@ -1,7 +1,8 @@
 """Per-run timing files: headed CSV files ``<root>/<workload>/<executors>.csv``
 with columns method, executor_instances, time_seconds. All files below the
 root are read in one scan, and the workload is recovered from each file's
-folder."""
+folder. A timing "file" written by Spark is a folder of part files
+(``<executors>.csv/part-*.csv``); both layouts are recognised."""
 
 from __future__ import annotations
 
@@ -27,5 +28,5 @@ def read_run_logs(spark: SparkSession, root: str) -> DataFrame:
           .csv(root))
     rel = relative_path(F.col("_metadata.file_path"), root)
     return df.select(
-        F.regexp_extract(rel, r"^(.*)/[^/]*$", 1).alias("workload"),
+        F.regexp_replace(rel, r"/[^/]+\.csv(/part-[^/]*)?$", "").alias("workload"),
         "method", workers_of("executor_instances").alias("workers"), "time_seconds")
