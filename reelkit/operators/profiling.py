@@ -43,6 +43,46 @@ def with_stages(raw: DataFrame, stages: dict[str, Callable[[DataFrame], tuple[Co
                .select("_s.*"))
 
 
+def profile_aggregates(df: DataFrame, by: Sequence[str] = (),
+                       columns: Sequence[str] | None = None,
+                       numeric: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+    """One wide row per group holding everything the missing-value profile
+    and the numeric summary need, computed by a single aggregation."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cols = [c for c in (df.columns if columns is None else columns) if c not in by]
+    aggs = [F.count(F.lit(1)).alias("_total")]
+    aggs += [F.count_if(is_missing(c, types[c])).alias(f"_m{i}") for i, c in enumerate(cols)]
+    for i, c in enumerate(numeric):
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_a{i}"),
+                 F.stddev_samp(x).alias(f"_s{i}"), F.min(x).alias(f"_lo{i}"),
+                 F.max(x).alias(f"_hi{i}")]
+    return df.groupBy(*by).agg(*aggs)
+
+
+def missing_rows(wide: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Reshape ``profile_aggregates`` output into per-column missing counts."""
+    rows = F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").alias("missing"))
+        for i, c in enumerate(columns)
+    ]))
+    return (wide.where(F.col("_total") > 0)
+                .select(*by, rows, F.col("_total").alias("total"))
+                .withColumn("ratio", F.try_divide(F.col("missing").cast("double"),
+                                                  F.col("total").cast("double"))))
+
+
+def numeric_rows(wide: DataFrame, numeric: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Reshape ``profile_aggregates`` output into per-column statistics."""
+    rows = F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n"),
+                 F.col(f"_a{i}").alias("mean"), F.col(f"_s{i}").alias("stddev"),
+                 F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max"))
+        for i, c in enumerate(numeric)
+    ]))
+    return wide.select(*by, rows)
+
+
 def missing_profile(df: DataFrame, by: Sequence[str] = (),
                     columns: Sequence[str] | None = None) -> DataFrame:
     """Per group of ``by`` and per column: missing count, row total and ratio.
@@ -50,19 +90,8 @@ def missing_profile(df: DataFrame, by: Sequence[str] = (),
     Missing is null or NaN for floating columns, null or '' for strings and
     null otherwise. An empty input gives no rows.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
     cols = [c for c in (columns or df.columns) if c not in by]
-    agg = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_total"),
-        *[F.count_if(is_missing(c, types[c])).alias(f"_m{i}") for i, c in enumerate(cols)])
-    rows = F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").alias("missing"))
-        for i, c in enumerate(cols)
-    ]))
-    return (agg.where(F.col("_total") > 0)
-               .select(*by, rows, F.col("_total").alias("total"))
-               .withColumn("ratio", F.try_divide(F.col("missing").cast("double"),
-                                                 F.col("total").cast("double"))))
+    return missing_rows(profile_aggregates(df, by, cols, numeric=()), cols, by)
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS,
@@ -70,20 +99,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS,
     """Per group and numeric column: non-null count, mean, sample standard
     deviation, min and max (as doubles). NaN is a value: it makes mean,
     stddev and max NaN, while min is the smallest other value."""
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_a{i}"),
-                 F.stddev_samp(x).alias(f"_s{i}"), F.min(x).alias(f"_lo{i}"),
-                 F.max(x).alias(f"_hi{i}")]
-    agg = df.groupBy(*by).agg(*aggs)
-    rows = F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n"),
-                 F.col(f"_a{i}").alias("mean"), F.col(f"_s{i}").alias("stddev"),
-                 F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max"))
-        for i, c in enumerate(columns)
-    ]))
-    return agg.select(*by, rows)
+    return numeric_rows(profile_aggregates(df, by, [], numeric=columns), columns, by)
 
 
 def numeric_moments(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS,
