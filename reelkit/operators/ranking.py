@@ -12,6 +12,13 @@ large group spreads over many tasks. Each task numbers its sorted rows
 locally; a small table of per-(group, partition) row counts gives each block
 the number of rows of its group in earlier partitions, and one join adds that
 offset. The count table has at most (partitions + groups) rows.
+
+The locally numbered rows are written once as a parquet table below the
+checkpoint root and both the count table and the join read that table. This
+pins the numbering: re-running the range shuffle (a retried stage, or a
+second branch that adaptive execution coalesced differently) could otherwise
+assign rows to other partitions than the count table saw. It also cuts the
+lineage, so a lost executor does not force the sort to run again.
 """
 
 from __future__ import annotations
@@ -22,6 +29,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkit.session import scratch_dir
+
 _LOW_BITS = 33  # monotonically_increasing_id: partition index above bit 33
 
 
@@ -34,14 +43,19 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                name: str = "rank") -> DataFrame:
+                name: str = "rank", work_dir: str | None = None) -> DataFrame:
     """Every row numbered from 1 within its group by ``order`` (row_number
-    semantics), without gathering a group in one task."""
+    semantics), without gathering a group in one task. The numbered rows are
+    written under ``work_dir`` (a new folder below the checkpoint root by
+    default)."""
+    spark = df.sparkSession
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    numbered = (df.repartitionByRange(*sort_cols)
-                  .sortWithinPartitions(*sort_cols)
-                  .withColumn("_rid", F.monotonically_increasing_id())
-                  .withColumn("_part", F.shiftright("_rid", _LOW_BITS)))
+    path = work_dir or scratch_dir(spark, "ranked")
+    (df.repartitionByRange(*sort_cols)
+       .sortWithinPartitions(*sort_cols)
+       .withColumn("_rid", F.monotonically_increasing_id())
+       .write.mode("overwrite").parquet(path))
+    numbered = spark.read.parquet(path).withColumn("_part", F.shiftright("_rid", _LOW_BITS))
     blocks = (numbered.groupBy(*keys, "_part")
                       .agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")))
     earlier = Window.partitionBy(*keys).orderBy("_part") \
