@@ -25,8 +25,10 @@ def workers_of(col: Column | str = "executor_instances") -> Column:
 
 
 def distinct_runs(log: DataFrame) -> DataFrame:
-    """Each run_id once (repeated log entries are identical copies)."""
-    return log.dropDuplicates(["run_id"])
+    """Each run_id once. Entries sharing a run_id are identical copies of one
+    log line, so removing duplicate rows keeps one per run_id; as a hash
+    aggregation it combines copies map-side before the shuffle."""
+    return log.distinct()
 
 
 def usable_runs(log: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from reelkit.functions.columns import tokens
 from reelkit.operators.ranking import top_per_group
+from reelkit.session import scratch_dir
 
 
 def tokenize(lines: DataFrame, col: str = "value", keep: tuple[str, ...] = ("path", "line_no"),
@@ -80,27 +81,32 @@ def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.
 
 
 def frequent_words(lines: DataFrame, share: float = 0.001, col: str = "value",
-                   counters: int = 4000) -> DataFrame:
+                   counters: int = 4000, work_dir: str | None = None) -> DataFrame:
     """Tokens making up at least ``share`` of all occurrences, with estimated
     counts, from one pass of mergeable Misra-Gries summaries.
 
     Summed over partitions, an estimate undercounts by at most
     N / (counters + 1), where N is the total token count. With the default
     4,000 counters that is 0.00025·N, so keeping estimates of at least
-    0.75·share·N returns every token with a true share of ``share`` or more
-    and none below half of it. Memory per task is bounded by the counters
-    and one Arrow batch; the shuffle carries at most ``counters`` rows per
-    task.
+    (share − 1/(counters + 1))·N returns every token with a true share of
+    ``share`` or more and none below half of it. Memory per task is bounded
+    by the counters and one Arrow batch; the shuffle carries at most
+    ``counters`` rows per task.
+
+    The merged summary (at most counters × partitions rows) is written once
+    under ``work_dir`` (a new folder below the checkpoint root by default);
+    the token total is read from it as one number, so the text is scanned
+    and summarised a single time.
     """
+    spark = lines.sparkSession
     schema = T.StructType([T.StructField("word", T.StringType()),
                            T.StructField("c", T.LongType())])
     summaries = words(lines, col).mapInPandas(
         lambda it: _misra_gries(it, counters), schema)
-    merged = summaries.groupBy("word").agg(F.sum("c").alias("n"))
-    total = (merged.where(F.col("word").isNull())
-             .select(F.col("n").alias("_total"), F.lit(1).alias("_k")))
+    path = work_dir or scratch_dir(spark, "frequent_words")
+    summaries.groupBy("word").agg(F.sum("c").alias("n")).write.mode("overwrite").parquet(path)
+    merged = spark.read.parquet(path)
+    total = merged.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
     keep_at = share - 1.0 / (counters + 1)
-    return (merged.where(F.col("word").isNotNull()).withColumn("_k", F.lit(1))
-            .join(F.broadcast(total), "_k")
-            .where(F.col("n") >= F.col("_total") * keep_at)
-            .select("word", "n"))
+    return (merged.where(F.col("word").isNotNull() & (F.col("n") >= F.lit(total * keep_at)))
+                  .select("word", "n"))
