@@ -151,6 +151,15 @@ def genre_timing_job(spark: SparkSession, root: str, out: str | None = None,
     return record_timing(spark, rows, out or scratch_dir(spark, "genre_timing"), workload)
 
 
+def report_csv_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the genre top-15 report as headed CSV with four-decimal
+    numbers and read the published file back as text columns."""
+    path = out or scratch_dir(spark, "report_csv")
+    report = standard_reports(movies.cleaned_movies(spark, root))["genre_top15"]
+    write_report(report, path, scale=4, single_file=True)
+    return spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+
+
 def main(argv: list[str] | None = None) -> None:
     args = list(sys.argv[1:] if argv is None else argv)
     spark = build_session()

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.functions.columns import is_missing
+from reelkit.functions.columns import is_missing, percent, trim_spaces
+from reelkit.functions.columns import split_tags as split_tags_expr
 from reelkit.operators import cleaning, profiling, ranking, summaries, tags
 from reelkit.sources.tables import MOVIE_SCHEMA, read_table
 
@@ -100,6 +101,51 @@ def preview(spark: SparkSession, root: str, n: int = 5, width: int = 40) -> Data
         else F.col(f.name) for f in raw.schema.fields])
 
 
+def clean_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned catalogue: complete rows, placeholders filled, integer year."""
+    return cleaned_movies(spark, root)
+
+
+def project_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The columns the tag reports carry, selected and renamed from the
+    cleaned catalogue."""
+    return cleaned_movies(spark, root).select(
+        "movie_id", F.col("title").alias("film"), "year",
+        F.col("rating_score").alias("score"), F.col("rating_count").alias("ratings"),
+        F.col("collect_count").alias("collections"))
+
+
+def split_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw genre field with its '/'-separated pieces, empty and repeated
+    pieces kept, untrimmed."""
+    raw = raw_movies(spark, root)
+    return raw.select("movie_id", "genres", split_tags_expr("genres").alias("pieces"))
+
+
+def trim_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Every genre piece of the cleaned catalogue before and after trimming
+    U+0020 from its ends."""
+    cleaned = cleaning.exclude_placeholder(cleaned_movies(spark, root), "genres")
+    pieces = cleaned.select("movie_id", F.explode(split_tags_expr("genres")).alias("piece"))
+    return pieces.select("movie_id", "piece", trim_spaces("piece").alias("genre"))
+
+
+def sorted_report(spark: SparkSession, root: str) -> DataFrame:
+    """The whole cleaned catalogue in one total order: newest year first,
+    then best score, then id. A range-partitioned sort, so the ordered output
+    is spread over many tasks."""
+    return cleaned_movies(spark, root).orderBy(F.desc("year"), F.desc("rating_score"),
+                                               F.asc("movie_id"))
+
+
+def missing_report(spark: SparkSession, root: str) -> DataFrame:
+    """The missing-value profile with its share printed as a percentage with
+    two decimals."""
+    profile = missing_profile(spark, root)
+    return profile.select("stage", "column_name", "missing", "total",
+                          percent("ratio").alias("share"))
+
+
 # ---------------------------------------------------------------- profiles
 
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:

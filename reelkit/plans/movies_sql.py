@@ -184,12 +184,10 @@ DUPLICATE_MOVIE_IDS = """
 WITH versions AS (
   SELECT movie_id, count(*) AS copies
   FROM movies WHERE movie_id IS NOT NULL
-  GROUP BY ALL_COLUMNS_PLACEHOLDER)
+  GROUP BY movie_id, title, original_title, year, rating_score, rating_count,
+           collect_count, genres, countries, directors, summary)
 SELECT movie_id, CAST(sum(copies) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS versions
-FROM versions GROUP BY movie_id HAVING sum(copies) >= 2""".replace(
-    "ALL_COLUMNS_PLACEHOLDER",
-    "movie_id, title, original_title, year, rating_score, rating_count, collect_count, "
-    "genres, countries, directors, summary")
+FROM versions GROUP BY movie_id HAVING sum(copies) >= 2"""
 
 MISSING_PROFILE = f"""
 WITH {CLEANED.strip()},
@@ -246,3 +244,26 @@ SELECT stage,
   stddev_samp(rating_count) AS rating_count_stddev,
   stddev_samp(collect_count) AS collect_count_stddev
 FROM stages GROUP BY stage"""
+
+CLEAN_MOVIES = f"""
+WITH {CLEANED.strip()}
+SELECT * FROM cleaned"""
+
+PROJECT_COLUMNS = f"""
+WITH {CLEANED.strip()}
+SELECT movie_id, title AS film, year, rating_score AS score, rating_count AS ratings,
+       collect_count AS collections
+FROM cleaned"""
+
+SPLIT_TAGS = """
+SELECT movie_id, genres, string_split(genres, '/') AS pieces FROM movies"""
+
+TRIM_TAGS = f"""
+WITH {CLEANED.strip()}
+SELECT movie_id, p AS piece, trim(p, ' ') AS genre
+FROM cleaned, unnest(string_split(genres, '/')) AS t(p)
+WHERE genres <> 'Unknown'"""
+
+SORTED_REPORT = f"""
+WITH {CLEANED.strip()}
+SELECT * FROM cleaned ORDER BY year DESC, rating_score DESC, movie_id ASC"""

@@ -157,3 +157,21 @@ def test_cnn_training_runs(spark, tmp_path):
                           ConvNet(side=8, seed=0), str(tmp_path), epochs=2, batch_size=32)
     assert all(np.isfinite(e[1]) and e[1] > 0 for e in result.epochs)
     assert all(0 <= e[2] <= 1 for e in result.epochs)
+
+
+def test_batch_inference_scores_every_valid_image(spark, odd):
+    got = digits.batch_inference(spark, odd).collect()
+    n = duck(odd).execute(f"WITH {digits_sql.VALID.strip()} SELECT count(*) FROM valid").fetchone()[0]
+    assert len(got) == n
+    assert all(len(r.logits) == 10 and r.prediction == int(np.argmax(r.logits)) for r in got)
+
+
+def test_scores_do_not_depend_on_partitioning(spark, odd):
+    from reelkit.operators.scoring import score
+    rows = digits.valid(spark, odd)
+    model = LinearModel.fixed_rule()
+    a = {r.image_id: r.logits for r in score(rows, model, "pixels", raw_pixels=True).collect()}
+    b = {r.image_id: r.logits for r in score(rows.repartition(7), model, "pixels",
+                                             raw_pixels=True, chunk=5).collect()}
+    assert a.keys() == b.keys()
+    assert all(np.allclose(a[k], b[k]) for k in a)

@@ -30,7 +30,6 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name, query, sql):
 
 
 def test_quantiles_within_rank_error(spark, odd):
-    import duckdb
     con = duck(odd)
     got = plans.approx_run_time_quantiles(spark, odd).collect()
     assert got
@@ -45,7 +44,6 @@ def test_quantiles_within_rank_error(spark, odd):
             assert positions, est
             tol = max(1, 0.01 * len(times))
             assert min(abs(p - q * len(times)) for p in positions) <= tol + 1
-    del duckdb
 
 
 def _log(spark, rows):
@@ -93,3 +91,16 @@ def test_zero_time_and_local_runs(spark):
     assert sb == {("Pandas", 1): None, ("PySpark", 1): None, ("PySpark", None): 0.0}
     ss = {(r.method, r.workers): r.speedup for r in runs.scaling_speedup(usable).collect()}
     assert ss == {("Pandas", 1): None, ("PySpark", 1): None}
+
+
+def test_ingest_quarantines_entries_without_time_or_executors(spark, odd, tmp_path):
+    out = str(tmp_path / "ingest")
+    table = plans.ingest_run_log(plans.job_runs(spark, odd), out)
+    quarantined = spark.read.parquet(f"{out}/quarantine").collect()
+    want = duck(odd).execute(
+        "SELECT count(*) FROM (SELECT DISTINCT ON (run_id) * FROM job_runs) "
+        "WHERE time_seconds IS NULL OR executor_instances IS NULL").fetchone()[0]
+    assert len(quarantined) == want > 0
+    assert all(r.time_seconds is None or r.executor_instances is None for r in quarantined)
+    kept = {r.run_id for r in table.collect()}
+    assert kept.isdisjoint({r.run_id for r in quarantined})
