@@ -131,11 +131,14 @@ def trim_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sorted_report(spark: SparkSession, root: str) -> DataFrame:
-    """The whole cleaned catalogue in one total order: newest year first,
-    then best score, then id. A range-partitioned sort, so the ordered output
-    is spread over many tasks."""
-    return cleaned_movies(spark, root).orderBy(F.desc("year"), F.desc("rating_score"),
-                                               F.asc("movie_id"))
+    """The whole cleaned catalogue in one order: newest year first, then best
+    score, then id, with later scrapes of an id (more ratings) first and the
+    remaining columns breaking ties, so only identical rows tie. A
+    range-partitioned sort, so the ordered output is spread over many tasks."""
+    rest = ["title", "original_title", "genres", "countries", "directors", "summary"]
+    return cleaned_movies(spark, root).orderBy(
+        F.desc("year"), F.desc("rating_score"), F.asc("movie_id"), F.desc("rating_count"),
+        F.desc_nulls_last("collect_count"), *[F.asc(c) for c in rest])
 
 
 def missing_report(spark: SparkSession, root: str) -> DataFrame:

@@ -266,4 +266,7 @@ WHERE genres <> 'Unknown'"""
 
 SORTED_REPORT = f"""
 WITH {CLEANED.strip()}
-SELECT * FROM cleaned ORDER BY year DESC, rating_score DESC, movie_id ASC"""
+SELECT * FROM cleaned
+ORDER BY year DESC, rating_score DESC, movie_id ASC, rating_count DESC,
+         collect_count DESC NULLS LAST, title, original_title, genres, countries,
+         directors, summary"""
