@@ -31,8 +31,7 @@ def _norm(v, digits):
             return "NaN"
         if math.isinf(v):
             return str(v)
-        r = round(v, digits)
-        return 0.0 if r == 0 else r
+        return 0.0 if v == 0 else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist"):
@@ -51,7 +50,8 @@ def sql_rows(con, sql, digits=6):
 
 
 def close(a, b, rel=1e-9):
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) \
+            and (isinstance(a, float) or isinstance(b, float)):
         return a == b or abs(a - b) <= rel * max(1.0, abs(a), abs(b))
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(close(x, y, rel) for x, y in zip(a, b))
@@ -69,6 +69,10 @@ def assert_same(spark_df, con, sql, ordered=False, digits=6):
     cg, cw = Counter(got), Counter(want)
     if cg == cw:
         return
-    key = lambda r: tuple((x is None, str(type(x)), str(x)) for x in r)
+
+    def key(row):
+        return tuple((x is None, type(x).__name__,
+                      str(round(x, digits)) if isinstance(x, float) else str(x)) for x in row)
+
     for g, w in zip(sorted(got, key=key), sorted(want, key=key)):
         assert close(g, w), f"{g} != {w}"
