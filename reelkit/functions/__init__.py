@@ -9,6 +9,7 @@ from reelkit.functions.columns import (
     split_tags,
     tokens,
     trim_spaces,
+    utc_date,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "split_tags",
     "tokens",
     "trim_spaces",
+    "utc_date",
 ]

@@ -70,6 +70,12 @@ def round_mean(c: Column | str, scale: int) -> Column:
     return F.round(exact, scale).cast(T.DoubleType())
 
 
+def utc_date(c: Column | str, session_time_zone: str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone
+    (``to_date`` alone would use the session's zone)."""
+    return F.to_date(F.to_utc_timestamp(_col(c), session_time_zone))
+
+
 def fixed(c: Column | str, scale: int = 4) -> Column:
     """Text with exactly ``scale`` decimals and no grouping commas; null stays null."""
     col = _col(c)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelkit.functions.columns import tokens
+from reelkit.functions.columns import tokens, utc_date
 from reelkit.operators import cleaning, tags
 from reelkit.operators.runs import latest_runs
 from reelkit.session import local_path
@@ -92,6 +92,7 @@ def daily_run_updates(log: DataFrame, lateness: str = "6 days") -> DataFrame:
     the running sum and count of times. Entries up to ``lateness`` behind
     the newest start seen are accepted; a run_id seen again within that
     horizon is dropped."""
+    zone = log.sparkSession.conf.get("spark.sql.session.timeZone")
     deduped = (log.withWatermark("started_at", lateness)
                   .dropDuplicatesWithinWatermark(["run_id"]))
     return (deduped.groupBy(F.window("started_at", "1 day").alias("w"), "method")
@@ -99,7 +100,7 @@ def daily_run_updates(log: DataFrame, lateness: str = "6 days") -> DataFrame:
                         F.count_if(F.col("time_seconds").isNull()).alias("failed"),
                         F.sum("time_seconds").alias("time_sum"),
                         F.count("time_seconds").alias("timed"))
-                   .select(F.to_date(F.col("w.start")).alias("day"), "method", "runs",
+                   .select(utc_date(F.col("w.start"), zone).alias("day"), "method", "runs",
                            "failed", "time_sum", "timed"))
 
 

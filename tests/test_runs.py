@@ -104,3 +104,22 @@ def test_ingest_quarantines_entries_without_time_or_executors(spark, odd, tmp_pa
     assert all(r.time_seconds is None or r.executor_instances is None for r in quarantined)
     kept = {r.run_id for r in table.collect()}
     assert kept.isdisjoint({r.run_id for r in quarantined})
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Shanghai"])
+def test_utc_date_ignores_session_time_zone(spark, zone):
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    from reelkit.functions import utc_date
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(1709258400,), (1709333999,)], "s long").select(
+            F.timestamp_seconds("s").alias("t"))
+        got = [r[0] for r in df.select(utc_date("t", zone)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    # 2024-03-01 02:00:00 UTC and 2024-03-01 22:59:59 UTC
+    assert got == [datetime.date(2024, 3, 1)] * 2
