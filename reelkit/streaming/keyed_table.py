@@ -1,11 +1,15 @@
 """A keyed result table maintained by a streaming query.
 
 Each micro-batch of an ``update``-mode aggregation holds the new values of
-the keys it touched. ``write_batch`` stores them in a folder of their own,
-``<path>/batch_id=<id>``, replacing that folder if the batch is replayed
-after a failure, so a replay never double-applies. ``read_latest`` returns,
-per key, the row of the highest batch id: the current table. The read is
-one partially aggregated ``groupBy`` over all batch folders.
+the keys it touched. ``batch_writer`` stores them in a folder of their own,
+``<path>/updates/batch_id=<id>``, replacing that folder if the batch is
+replayed after a failure, so a replay never double-applies. ``read_latest``
+returns, per key, the row of the highest batch id: the current table.
+
+Reading cost would grow with the number of batches, so ``compact`` writes
+the current table as a snapshot, ``<path>/snapshots/through=<id>``; readers
+then take the newest snapshot plus only the batch folders after it (pruned
+by partition value). Compaction is idempotent and never deletes anything.
 """
 
 from __future__ import annotations
@@ -15,11 +19,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/updates/batch_id={batch_id}")
     return write_batch
 
 
@@ -39,16 +44,53 @@ def run_to_completion(updates: DataFrame, path: str, checkpoint: str,
     return query
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != order]
+    newest = F.max_by(F.struct(*values), F.col(order)).alias("_v")
+    return rows.groupBy(*keys).agg(newest).select(
+        *keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
                 schema: str | None = None) -> DataFrame:
-    """The newest row per key across all batch folders under ``path``."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    """The newest row per key: the newest snapshot overlaid with the batch
+    folders written after it."""
+    snapshots = _read_or_none(spark, f"{path}/snapshots")
+    updates = _read_or_none(spark, f"{path}/updates")
+    through = None
+    if snapshots is not None:
+        through = snapshots.agg(F.max("through")).first()[0]
+    parts = []
+    if through is not None:
+        parts.append(snapshots.where(F.col("through") == through)
+                              .withColumnRenamed("through", "batch_id"))
+    if updates is not None:
+        parts.append(updates if through is None else updates.where(F.col("batch_id") > through))
+    if not parts:
         if schema is None:
-            raise
+            raise FileNotFoundError(f"no batches under {path}")
         return spark.createDataFrame([], schema)
-    values = [c for c in df.columns if c not in keys and c != "batch_id"]
-    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return df.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c)
-                                                         for c in values])
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _latest(rows, keys, "batch_id")
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> int | None:
+    """Write the current table as a snapshot covering every batch written so
+    far; returns the last batch id it covers (None when there is nothing)."""
+    updates = _read_or_none(spark, f"{path}/updates")
+    if updates is None:
+        return None
+    last = updates.agg(F.max("batch_id")).first()[0]
+    snapshots = _read_or_none(spark, f"{path}/snapshots")
+    if snapshots is not None and snapshots.agg(F.max("through")).first()[0] == last:
+        return last
+    current = read_latest(spark, path, keys)
+    current.write.mode("overwrite").parquet(f"{path}/snapshots/through={last}")
+    return last

@@ -6,18 +6,18 @@ import os
 
 import pytest
 from helpers import assert_same, duck
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelkit.plans import movies_sql, runs_sql, streams, text_sql
 from reelkit.sources.tables import JOB_RUN_SCHEMA, MOVIE_SCHEMA, TEXT_LINE_SCHEMA, read_table
-from reelkit.streaming import reports
+from reelkit.streaming import keyed_table, reports
 
 
 def _split_into_files(spark, root, name, out, order, files=6):
     """Write the table as ``files`` parquet files, rows dealt by ``order``."""
     df = read_table(spark, root, name)
-    df = df.withColumn("_part", F.ntile(files).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(*order)))
+    df = df.withColumn("_part", F.ntile(files).over(Window.orderBy(*order)))
     for i in range(1, files + 1):
         (df.where(F.col("_part") == i).drop("_part").coalesce(1)
            .write.mode("overwrite").parquet(f"{out}/stage/part{i}"))
@@ -33,13 +33,16 @@ def _feed(spark, parts, source, upto):
                 os.link(f"{p}/{f}", f"{source}/p{i}-{f}")
 
 
-def _run_in_two_stops(spark, tmp_path, root, name, schema, order, maintain):
+def _run_in_two_stops(spark, tmp_path, root, name, schema, order, maintain, keys=None):
+    """Stream half the files, stop, optionally compact, then stream the rest."""
     parts = _split_into_files(spark, root, name, str(tmp_path), order)
     source = f"{tmp_path}/source/{name}.parquet"
     table, ckpt = f"{tmp_path}/table", f"{tmp_path}/ckpt"
     for upto in (3, len(parts)):
         _feed(spark, parts, source, upto)
         maintain(reports.stream_table(spark, f"{tmp_path}/source", name, schema, 1), table, ckpt)
+        if keys and upto == 3:
+            assert keyed_table.compact(spark, table, keys) is not None
     return table
 
 
@@ -52,7 +55,8 @@ def test_genre_summary_stream_equals_batch(spark, odd, tmp_path):
 
 def test_word_count_stream_equals_batch(spark, odd, tmp_path):
     table = _run_in_two_stops(spark, tmp_path, odd, "text_lines", TEXT_LINE_SCHEMA,
-                              [F.desc("line_no"), "path"], reports.maintain_word_count)
+                              [F.desc("line_no"), "path"], reports.maintain_word_count,
+                              keys=["word"])
     assert_same(reports.word_count_result(spark, table), duck(odd), text_sql.WORD_COUNT)
 
 
