@@ -73,3 +73,22 @@ def ingest_run_log(log: DataFrame, out: str) -> DataFrame:
 
 def run_log_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return ingest_run_log(job_runs(spark, root), out or scratch_dir(spark, "run_log_ingest"))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m reelkit.plans.runs ingest|amdahl <tables folder> <out>``."""
+    import sys
+
+    from reelkit.session import build_session
+    args = list(sys.argv[1:] if argv is None else argv)
+    if len(args) != 3 or args[0] not in ("ingest", "amdahl"):
+        raise SystemExit(main.__doc__)
+    spark = build_session()
+    if args[0] == "ingest":
+        run_log_ingest_job(spark, args[1], args[2])
+    else:
+        amdahl_summary_job(spark, args[1], args[2])
+
+
+if __name__ == "__main__":
+    main()

@@ -42,3 +42,35 @@ def run_log_upsert(spark: SparkSession, root: str) -> DataFrame:
     reports.maintain_latest_runs(
         reports.stream_table(spark, root, "job_runs", JOB_RUN_SCHEMA), path, ckpt)
     return reports.latest_run_result(spark, path)
+
+
+MAINTAINERS = {
+    "genre_summary": ("movies", MOVIE_SCHEMA, reports.maintain_genre_summary, ["genre"]),
+    "word_count": ("text_lines", TEXT_LINE_SCHEMA, reports.maintain_word_count, ["word"]),
+    "run_daily_stats": ("job_runs", JOB_RUN_SCHEMA, reports.maintain_daily_runs,
+                        ["day", "method"]),
+    "latest_runs": ("job_runs", JOB_RUN_SCHEMA, reports.maintain_latest_runs,
+                    ["workload", "method", "executor_instances"]),
+}
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m reelkit.plans.streams <report> <source folder> <table> <checkpoint>
+    [--compact]``: process all new input files of the report's table, then
+    stop; run it again (or on a schedule) to continue from the checkpoint."""
+    import sys
+
+    from reelkit.session import build_session
+    from reelkit.streaming.keyed_table import compact
+    args = list(sys.argv[1:] if argv is None else argv)
+    if len(args) < 4 or args[0] not in MAINTAINERS:
+        raise SystemExit(main.__doc__)
+    table_name, schema, maintain, keys = MAINTAINERS[args[0]]
+    spark = build_session()
+    maintain(reports.stream_table(spark, args[1], table_name, schema), args[2], args[3])
+    if "--compact" in args[4:]:
+        compact(spark, args[2], keys)
+
+
+if __name__ == "__main__":
+    main()
