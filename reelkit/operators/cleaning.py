@@ -89,6 +89,17 @@ def clean(df: DataFrame, required: Sequence[str] = REQUIRED,
               .transform(cast_columns, types))
 
 
+def cleaned_stage(raw: DataFrame, required: Sequence[str] = REQUIRED,
+                  defaults: Mapping[str, str] = DEFAULTS,
+                  types: Mapping[str, T.DataType] = TYPES) -> tuple[Column, dict]:
+    """``clean`` as row-level expressions, for profiling raw and cleaned
+    versions of a row in one pass: the keep predicate, and the replacement
+    expression of every column cleaning changes."""
+    exprs = {c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()}
+    exprs.update({c: to_type(F.col(c), t) for c, t in types.items()})
+    return complete_row(raw, required), exprs
+
+
 def exclude_placeholder(df: DataFrame, col: str = "genres",
                         value: str = PLACEHOLDER) -> DataFrame:
     """Drop rows whose whole value equals the placeholder (case-sensitive,

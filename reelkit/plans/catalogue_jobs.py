@@ -69,11 +69,8 @@ def analyse_catalogue(raw: DataFrame, out: str) -> DataFrame:
     The reports read the written table.
     """
     spark = raw.sparkSession
-    keep = cleaning.complete_row(raw)
-    filled = {c: F.coalesce(F.col(c), F.lit(v)) for c, v in cleaning.DEFAULTS.items()}
-    filled.update({c: cleaning.to_type(F.col(c), t) for c, t in cleaning.TYPES.items()})
     staged = profiling.with_stages(raw, {"raw": lambda r: (F.lit(True), {}),
-                                         "cleaned": lambda r: (keep, filled)})
+                                         "cleaned": cleaning.cleaned_stage})
     wide = profiling.profile_aggregates(staged, ["stage"], MOVIE_COLUMNS).cache()
     try:
         write_report(profiling.missing_rows(wide, MOVIE_COLUMNS, ["stage"]),

@@ -41,19 +41,11 @@ def _country_rows(spark, root):
     return tags.explode_countries(cleaned_movies(spark, root))
 
 
-def _cleaned_stage(raw: DataFrame):
-    """The 'cleaned' stage of a raw row for profiles: survives when complete,
-    with placeholders filled and the year truncated to an integer."""
-    exprs = {c: F.coalesce(F.col(c), F.lit(v)) for c, v in cleaning.DEFAULTS.items()}
-    exprs.update({c: cleaning.to_type(F.col(c), t) for c, t in cleaning.TYPES.items()})
-    return cleaning.complete_row(raw), exprs
-
-
 def staged_movies(spark: SparkSession, root: str) -> DataFrame:
     """Raw and cleaned versions of every row, tagged by ``stage``, from one scan."""
     return profiling.with_stages(raw_movies(spark, root), {
         "raw": lambda raw: (F.lit(True), {}),
-        "cleaned": _cleaned_stage,
+        "cleaned": cleaning.cleaned_stage,
     })
 
 
