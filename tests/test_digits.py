@@ -175,3 +175,11 @@ def test_scores_do_not_depend_on_partitioning(spark, odd):
                                              raw_pixels=True, chunk=5).collect()}
     assert a.keys() == b.keys()
     assert all(np.allclose(a[k], b[k]) for k in a)
+
+
+def test_trained_weights_are_saved_and_reload(spark, tmp_path):
+    df = _separable(spark, n=60)
+    result = training.fit(df.where("split = 'train'"), df.where("split = 'test'"),
+                          LinearModel.zeros(features=64), str(tmp_path), epochs=1, batch_size=48)
+    again = training.load_weights(spark, LinearModel.zeros(features=64), result.weights_path)
+    assert np.array_equal(again.weights, result.model.weights)
