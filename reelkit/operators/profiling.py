@@ -2,10 +2,9 @@
 audit.
 
 Each profile is one aggregation over one scan. Several stages of the same
-table (raw and cleaned) are profiled together: every raw row is expanded
-in place into its stage versions (see ``with_stages``) and the aggregation
-groups by stage, so the table is read once and the only shuffle carries one
-partial row per task and stage.
+table (raw and cleaned) are profiled together by conditional aggregates (see
+``stage_aggregates``), so the table is read once, no row is duplicated, and
+the only shuffle carries one partial row per task.
 """
 
 from __future__ import annotations
@@ -21,26 +20,50 @@ from reelkit.functions.columns import is_missing
 NUMERIC_COLUMNS = ("year", "rating_score", "rating_count", "collect_count")
 
 
-def with_stages(raw: DataFrame, stages: dict[str, Callable[[DataFrame], tuple[Column, dict]]]
-                ) -> DataFrame:
-    """Expand each raw row into one row per stage, tagged in column ``stage``.
+def stage_aggregates(raw: DataFrame,
+                     stages: dict[str, Callable[[DataFrame], tuple[Column, dict]]],
+                     columns: Sequence[str] | None = None,
+                     numeric: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+    """Profiles of several versions ("stages") of the same table from one
+    aggregation over one scan, with no row expansion.
 
     ``stages`` maps a stage name to a function of the raw frame returning
-    ``(keep, exprs)``: a predicate telling whether the row survives into that
-    stage, and replacement expressions for the columns it changes. Values are
-    cast back to the raw column types so the stages share one schema.
+    ``(keep, exprs)``: a predicate telling whether a row survives into that
+    stage, and replacement expressions for the columns the stage changes
+    (typed as the raw column for the missing-value test). Each statistic is
+    computed as a conditional aggregate per stage; the result has one row per
+    stage in the layout of ``profile_aggregates``.
     """
-    fields = raw.schema.fields
-    versions = []
-    for name, fn in stages.items():
+    types = {f.name: f.dataType for f in raw.schema.fields}
+    cols = list(raw.columns if columns is None else columns)
+    aggs, shapes = [], []
+    for si, (name, fn) in enumerate(stages.items()):
         keep, exprs = fn(raw)
-        struct = F.struct(F.lit(name).alias("stage"), *[
-            (exprs[f.name].cast(f.dataType) if f.name in exprs else F.col(f.name)).alias(f.name)
-            for f in fields
-        ])
-        versions.append(F.when(keep, struct))
-    return (raw.select(F.explode(F.array_compact(F.array(*versions))).alias("_s"))
-               .select("_s.*"))
+
+        def value(c, exprs=exprs):
+            return exprs[c].cast(types[c]) if c in exprs else F.col(c)
+
+        fields = [F.lit(name).alias("stage"), F.col(f"_t_{si}").alias("_total")]
+        aggs.append(F.count_if(keep).alias(f"_t_{si}"))
+        for i, c in enumerate(cols):
+            aggs.append(F.count_if(keep & is_missing(value(c), types[c])).alias(f"_m{i}_{si}"))
+            fields.append(F.col(f"_m{i}_{si}").alias(f"_m{i}"))
+        for i, c in enumerate(numeric):
+            x = F.when(keep, value(c).cast("double"))
+            for short, agg in (("n", F.count), ("a", F.avg), ("s", F.stddev_samp),
+                               ("lo", F.min), ("hi", F.max)):
+                aggs.append(agg(x).alias(f"_{short}{i}_{si}"))
+                fields.append(F.col(f"_{short}{i}_{si}").alias(f"_{short}{i}"))
+        shapes.append(F.struct(*fields))
+    return raw.agg(*aggs).select(F.inline(F.array(*shapes)))
+
+
+def moments_rows(wide: DataFrame, numeric: Sequence[str] = NUMERIC_COLUMNS,
+                 by: Sequence[str] = ()) -> DataFrame:
+    """Reshape aggregates into one wide row per group: every ``<col>_mean``,
+    then every ``<col>_stddev``."""
+    return wide.select(*by, *[F.col(f"_a{i}").alias(f"{c}_mean") for i, c in enumerate(numeric)],
+                       *[F.col(f"_s{i}").alias(f"{c}_stddev") for i, c in enumerate(numeric)])
 
 
 def profile_aggregates(df: DataFrame, by: Sequence[str] = (),

@@ -69,9 +69,9 @@ def analyse_catalogue(raw: DataFrame, out: str) -> DataFrame:
     The reports read the written table.
     """
     spark = raw.sparkSession
-    staged = profiling.with_stages(raw, {"raw": lambda r: (F.lit(True), {}),
-                                         "cleaned": cleaning.cleaned_stage})
-    wide = profiling.profile_aggregates(staged, ["stage"], MOVIE_COLUMNS).cache()
+    wide = profiling.stage_aggregates(raw, {"raw": lambda r: (F.lit(True), {}),
+                                            "cleaned": cleaning.cleaned_stage},
+                                      MOVIE_COLUMNS).cache()
     try:
         write_report(profiling.missing_rows(wide, MOVIE_COLUMNS, ["stage"]),
                      f"{out}/profiles/missing", single_file=True)

@@ -41,12 +41,13 @@ def _country_rows(spark, root):
     return tags.explode_countries(cleaned_movies(spark, root))
 
 
-def staged_movies(spark: SparkSession, root: str) -> DataFrame:
-    """Raw and cleaned versions of every row, tagged by ``stage``, from one scan."""
-    return profiling.with_stages(raw_movies(spark, root), {
+def movie_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Raw and cleaned profiles of the catalogue, one row per stage, from one
+    aggregation over one scan."""
+    return profiling.stage_aggregates(raw_movies(spark, root), {
         "raw": lambda raw: (F.lit(True), {}),
         "cleaned": cleaning.cleaned_stage,
-    })
+    }, MOVIE_COLUMNS)
 
 
 # ---------------------------------------------------------------- row-level
@@ -149,15 +150,17 @@ def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_profile(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.missing_profile(staged_movies(spark, root), by=["stage"])
+    return profiling.missing_rows(movie_profiles(spark, root), MOVIE_COLUMNS, ["stage"])
 
 
 def numeric_summary(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.numeric_summary(staged_movies(spark, root), by=["stage"])
+    return profiling.numeric_rows(movie_profiles(spark, root), profiling.NUMERIC_COLUMNS,
+                                  ["stage"])
 
 
 def numeric_moments(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.numeric_moments(staged_movies(spark, root), by=["stage"])
+    return profiling.moments_rows(movie_profiles(spark, root), profiling.NUMERIC_COLUMNS,
+                                  ["stage"])
 
 
 # ---------------------------------------------------------------- reports
