@@ -41,13 +41,15 @@ def _country_rows(spark, root):
     return tags.explode_countries(cleaned_movies(spark, root))
 
 
-def movie_profiles(spark: SparkSession, root: str) -> DataFrame:
+def movie_profiles(spark: SparkSession, root: str, columns=MOVIE_COLUMNS,
+                   numeric=profiling.NUMERIC_COLUMNS) -> DataFrame:
     """Raw and cleaned profiles of the catalogue, one row per stage, from one
-    aggregation over one scan."""
+    aggregation over one scan. Only the statistics asked for are computed:
+    missing counts for ``columns``, moments and ranges for ``numeric``."""
     return profiling.stage_aggregates(raw_movies(spark, root), {
         "raw": lambda raw: (F.lit(True), {}),
         "cleaned": cleaning.cleaned_stage,
-    }, MOVIE_COLUMNS)
+    }, columns, numeric)
 
 
 # ---------------------------------------------------------------- row-level
@@ -150,17 +152,18 @@ def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_profile(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.missing_rows(movie_profiles(spark, root), MOVIE_COLUMNS, ["stage"])
+    wide = movie_profiles(spark, root, numeric=())
+    return profiling.missing_rows(wide, MOVIE_COLUMNS, ["stage"])
 
 
 def numeric_summary(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.numeric_rows(movie_profiles(spark, root), profiling.NUMERIC_COLUMNS,
-                                  ["stage"])
+    wide = movie_profiles(spark, root, columns=())
+    return profiling.numeric_rows(wide, profiling.NUMERIC_COLUMNS, ["stage"])
 
 
 def numeric_moments(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.moments_rows(movie_profiles(spark, root), profiling.NUMERIC_COLUMNS,
-                                  ["stage"])
+    wide = movie_profiles(spark, root, columns=())
+    return profiling.moments_rows(wide, profiling.NUMERIC_COLUMNS, ["stage"])
 
 
 # ---------------------------------------------------------------- reports
