@@ -15,7 +15,7 @@ STD = 0.3081
 SCALE = 255.0
 
 
-def _checks(pixels: str = "pixels", label: str = "label", length: int = PIXELS) -> list:
+def _validity_checks(pixels: str = "pixels", label: str = "label", length: int = PIXELS) -> list:
     """(reason, failing condition) in the order they are reported."""
     px = F.col(pixels)
     return [
@@ -41,7 +41,7 @@ def valid_images(df: DataFrame, id_col: str = "image_id", length: int = PIXELS)
 def quarantine(df: DataFrame, id_col: str = "image_id", length: int = PIXELS) -> DataFrame:
     """Images failing a check, each id once, with the first failing check."""
     reason = None
-    for name, failed in reversed(_checks(length=length)):
+    for name, failed in reversed(_validity_checks(length=length)):
         reason = F.when(failed, F.lit(name)) if reason is None \
             else F.when(failed, F.lit(name)).otherwise(reason)
     return (df.dropDuplicates([id_col]).withColumn("reason", reason)
