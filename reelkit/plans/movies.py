@@ -192,6 +192,14 @@ def genre_year_trend(spark: SparkSession, root: str) -> DataFrame:
                            extra_keys=["genre"])
 
 
+def director_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per director with at least three film rows: count and the rounded
+    mean score and rating count. Directors are split like the other tag
+    fields ('/', pieces trimmed of U+0020); the placeholder is left out."""
+    rows = tags.explode_tags(cleaned_movies(spark, root), "directors", "director")
+    return summaries.group_summary(rows, ["director"], min_rows=3)
+
+
 def country_summary(spark: SparkSession, root: str) -> DataFrame:
     return summaries.group_summary(_country_rows(spark, root), ["country"], min_rows=5)
 

@@ -270,3 +270,12 @@ SELECT * FROM cleaned
 ORDER BY year DESC, rating_score DESC, movie_id ASC, rating_count DESC,
          collect_count DESC NULLS LAST, title, original_title, genres, countries,
          directors, summary"""
+
+DIRECTOR_SUMMARY = f"""
+WITH {CLEANED.strip()},
+director_rows AS (
+  SELECT rating_score, rating_count, trim(d, ' ') AS director
+  FROM cleaned, unnest(string_split(directors, '/')) AS t(d)
+  WHERE directors <> 'Unknown')
+SELECT director, {MEASURES}
+FROM director_rows GROUP BY director HAVING count(*) >= 3"""

@@ -35,6 +35,7 @@ CASES = [
     ("split_tags", movies.split_tags, movies_sql.SPLIT_TAGS, False),
     ("trim_tags", movies.trim_tags, movies_sql.TRIM_TAGS, False),
     ("sorted_report", movies.sorted_report, movies_sql.SORTED_REPORT, True),
+    ("director_summary", movies.director_summary, movies_sql.DIRECTOR_SUMMARY, False),
 ]
 
 
