@@ -200,6 +200,15 @@ def director_summary(spark: SparkSession, root: str) -> DataFrame:
     return summaries.group_summary(rows, ["director"], min_rows=3)
 
 
+def rating_histogram(spark: SparkSession, root: str, width: float = 0.5) -> DataFrame:
+    """Per genre, the genre rows in each score band [b, b + width); bands
+    without rows are absent. Bands are computed on the exact decimal score."""
+    exact = F.col("rating_score").cast("decimal(20,10)")
+    band = (F.floor(exact / F.lit(width)) * F.lit(width)).cast("double")
+    return (_genre_rows(spark, root).groupBy("genre", band.alias("band_start"))
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
 def country_summary(spark: SparkSession, root: str) -> DataFrame:
     return summaries.group_summary(_country_rows(spark, root), ["country"], min_rows=5)
 

@@ -279,3 +279,10 @@ director_rows AS (
   WHERE directors <> 'Unknown')
 SELECT director, {MEASURES}
 FROM director_rows GROUP BY director HAVING count(*) >= 3"""
+
+RATING_HISTOGRAM = f"""
+WITH {CLEANED.strip()}, {GENRE_ROWS.strip()}
+SELECT genre,
+       CAST(floor(CAST(rating_score AS DECIMAL(20, 10)) / 0.5) * 0.5 AS DOUBLE) AS band_start,
+       CAST(count(*) AS BIGINT) AS rows
+FROM genre_rows GROUP BY 1, 2"""

@@ -36,6 +36,7 @@ CASES = [
     ("trim_tags", movies.trim_tags, movies_sql.TRIM_TAGS, False),
     ("sorted_report", movies.sorted_report, movies_sql.SORTED_REPORT, True),
     ("director_summary", movies.director_summary, movies_sql.DIRECTOR_SUMMARY, False),
+    ("rating_histogram", movies.rating_histogram, movies_sql.RATING_HISTOGRAM, False),
 ]
 
 
