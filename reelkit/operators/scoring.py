@@ -29,14 +29,18 @@ def _matrix(values: pd.Series, raw_pixels: bool) -> np.ndarray:
 
 
 def score(df: DataFrame, model, features: str = "features", raw_pixels: bool = False,
-          keep: tuple[str, ...] = ("image_id",), chunk: int = 1024) -> DataFrame:
+          keep: tuple[str, ...] = ("image_id",), chunk: int = 1024,
+          weights=None) -> DataFrame:
     """Rows of ``keep`` columns with ``logits`` (array<double>) from ``model``.
 
     With ``raw_pixels`` the feature column holds raw pixels, normalised inside
-    the task (less data moves to Python than normalised doubles).
+    the task (less data moves to Python than normalised doubles). ``weights``
+    may be a broadcast of the model that the caller releases after use;
+    otherwise one is created.
     """
     spark = df.sparkSession
-    weights = spark.sparkContext.broadcast(model)
+    if weights is None:
+        weights = spark.sparkContext.broadcast(model)
     fields = [f for f in df.schema.fields if f.name in keep]
     schema = T.StructType(fields + [T.StructField("logits", T.ArrayType(T.DoubleType()))])
 
@@ -87,7 +91,7 @@ def confusion_matrix(scored: DataFrame, label: str = "label") -> DataFrame:
 
 
 def mean_gradient(df: DataFrame, model, features: str = "pixels", raw_pixels: bool = True,
-                  label: str = "label", classes: int = 10) -> DataFrame:
+                  label: str = "label") -> DataFrame:
     """Gradient of the mean cross-entropy over all rows, one row per weight:
     ``class, pixel, grad``.
 
