@@ -96,10 +96,6 @@ def test_amdahl_job_writes_four_decimal_report(spark, sf001, tmp_path):
             assert v == "" or len(v.split(".")[1]) == 4
 
 
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     plan = movies.genre_summary(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(movie_id), IsNotNull(title), IsNotNull(year)" in plan
@@ -114,3 +110,37 @@ def test_top_per_group_limits_before_the_shuffle(spark, sf001):
 def test_top_n_is_a_take_ordered(spark, sf001):
     plan = movies.popular_top10(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas",
+                "PythonUDF")
+
+
+def _jvm_only_queries():
+    from reelkit.plans import runs as r
+    from reelkit.plans import text as t
+    skip = {"raw_movies", "cleaned_movies", "movie_profiles", "preview"}
+    out = [(n, f) for n, f in vars(movies).items()
+           if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") ==
+           movies.__name__ and n not in skip]
+    out += [("word_count", t.word_count), ("top_words_per_file", t.top_words_per_file),
+            ("tokenize_lines", t.tokenize_lines), ("approx_distinct_words",
+                                                   t.approx_distinct_words),
+            ("speedup_vs_baseline", r.speedup_vs_baseline), ("parallel_fraction",
+                                                             r.parallel_fraction),
+            ("run_time_stats", r.run_time_stats), ("late_runs_report", r.late_runs_report)]
+    return out
+
+
+@pytest.mark.parametrize("name,query", _jvm_only_queries(), ids=lambda v: v if isinstance(v, str) else "")
+def test_no_python_in_relational_queries(spark, sf001, name, query):
+    df = query(spark, sf001)
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert not any(node in plan for node in PYTHON_NODES), name
+
+
+@pytest.mark.parametrize("query", [movies.missing_profile, movies.numeric_summary,
+                                   movies.numeric_moments, movies.cleaning_audit])
+def test_each_profile_scans_the_table_once(spark, sf001, query):
+    plan = query(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") == 1
