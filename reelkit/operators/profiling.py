@@ -20,17 +20,23 @@ from reelkit.functions.columns import is_missing
 NUMERIC_COLUMNS = ("year", "rating_score", "rating_count", "collect_count")
 
 
+_STATS = {"n": F.count, "a": F.avg, "s": F.stddev_samp, "lo": F.min, "hi": F.max}
+
+
 def stage_aggregates(raw: DataFrame,
                      stages: dict[str, Callable[[DataFrame], tuple[Column, dict]]],
                      columns: Sequence[str] | None = None,
-                     numeric: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+                     numeric: Sequence[str] = NUMERIC_COLUMNS,
+                     stats: Sequence[str] = ("n", "a", "s", "lo", "hi")) -> DataFrame:
     """Profiles of several versions ("stages") of the same table from one
     aggregation over one scan, with no row expansion.
 
     ``stages`` maps a stage name to a function of the raw frame returning
     ``(keep, exprs)``: a predicate telling whether a row survives into that
     stage, and replacement expressions for the columns the stage changes
-    (typed as the raw column for the missing-value test). Each statistic is
+    (typed as the raw column for the missing-value test). ``stats`` picks the
+    numeric statistics: n (count), a (mean), s (sample standard deviation),
+    lo (min), hi (max). Each statistic is
     computed as a conditional aggregate per stage; the result has one row per
     stage in the layout of ``profile_aggregates``.
     """
@@ -50,9 +56,8 @@ def stage_aggregates(raw: DataFrame,
             fields.append(F.col(f"_m{i}_{si}").alias(f"_m{i}"))
         for i, c in enumerate(numeric):
             x = F.when(keep, value(c).cast("double"))
-            for short, agg in (("n", F.count), ("a", F.avg), ("s", F.stddev_samp),
-                               ("lo", F.min), ("hi", F.max)):
-                aggs.append(agg(x).alias(f"_{short}{i}_{si}"))
+            for short in stats:
+                aggs.append(_STATS[short](x).alias(f"_{short}{i}_{si}"))
                 fields.append(F.col(f"_{short}{i}_{si}").alias(f"_{short}{i}"))
         shapes.append(F.struct(*fields))
     return raw.agg(*aggs).select(F.inline(F.array(*shapes)))

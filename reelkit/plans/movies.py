@@ -42,14 +42,15 @@ def _country_rows(spark, root):
 
 
 def movie_profiles(spark: SparkSession, root: str, columns=MOVIE_COLUMNS,
-                   numeric=profiling.NUMERIC_COLUMNS) -> DataFrame:
+                   numeric=profiling.NUMERIC_COLUMNS,
+                   stats=("n", "a", "s", "lo", "hi")) -> DataFrame:
     """Raw and cleaned profiles of the catalogue, one row per stage, from one
     aggregation over one scan. Only the statistics asked for are computed:
     missing counts for ``columns``, moments and ranges for ``numeric``."""
     return profiling.stage_aggregates(raw_movies(spark, root), {
         "raw": lambda raw: (F.lit(True), {}),
         "cleaned": cleaning.cleaned_stage,
-    }, columns, numeric)
+    }, columns, numeric, stats)
 
 
 # ---------------------------------------------------------------- row-level
@@ -162,7 +163,7 @@ def numeric_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def numeric_moments(spark: SparkSession, root: str) -> DataFrame:
-    wide = movie_profiles(spark, root, columns=())
+    wide = movie_profiles(spark, root, columns=(), stats=("a", "s"))
     return profiling.moments_rows(wide, profiling.NUMERIC_COLUMNS, ["stage"])
 
 
