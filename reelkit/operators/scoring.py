@@ -91,12 +91,13 @@ def confusion_matrix(scored: DataFrame, label: str = "label") -> DataFrame:
 
 
 def mean_gradient(df: DataFrame, model, features: str = "pixels", raw_pixels: bool = True,
-                  label: str = "label") -> DataFrame:
+                  label: str = "label", chunk: int = 1024) -> DataFrame:
     """Gradient of the mean cross-entropy over all rows, one row per weight:
     ``class, pixel, grad``.
 
-    Each task sums its rows' gradients (batch mean times batch size) and
-    emits them with its row count; one aggregation over the weight index
+    Each task sums its rows' gradients (chunk mean times chunk size, in
+    chunks of ``chunk`` rows to bound memory) and emits them with its row
+    count; one aggregation over the weight index
     divides the total by the total count, which equals averaging shard means
     weighted by shard size.
     """
@@ -108,13 +109,13 @@ def mean_gradient(df: DataFrame, model, features: str = "pixels", raw_pixels: bo
         m = weights.value
         total, count = None, 0
         for pdf in batches:
-            if not len(pdf):
-                continue
-            x = _matrix(pdf[features], raw_pixels)
-            _, g = m.loss_and_grad(x, pdf[label].to_numpy(dtype=np.int64))
-            g = g * len(pdf)
-            total = g if total is None else total + g
-            count += len(pdf)
+            for start in range(0, len(pdf), chunk):
+                part = pdf.iloc[start:start + chunk]
+                x = _matrix(part[features], raw_pixels)
+                _, g = m.loss_and_grad(x, part[label].to_numpy(dtype=np.int64))
+                g = g * len(part)
+                total = g if total is None else total + g
+                count += len(part)
         if count:
             yield pd.DataFrame({"idx": np.arange(len(total), dtype=np.int32), "g": total,
                                 "n": np.full(len(total), count, dtype=np.int64)})
