@@ -81,3 +81,18 @@ def test_latest_runs_stream_in_reverse_order(spark, odd, tmp_path):
 ])
 def test_stream_queries_over_table_folder(spark, sf001, query, sql):
     assert_same(query(spark, sf001), duck(sf001), sql)
+
+
+def test_compaction_is_idempotent_and_preserves_reads(spark, tmp_path):
+    path = str(tmp_path / "keyed")
+    write = keyed_table.batch_writer(path)
+    schema = "word string, n long"
+    write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    write(spark.createDataFrame([("a", 3)], schema), 1)
+    before = sorted(keyed_table.read_latest(spark, path, ["word"]).collect())
+    assert keyed_table.compact(spark, path, ["word"]) == 1
+    assert keyed_table.compact(spark, path, ["word"]) == 1
+    assert sorted(keyed_table.read_latest(spark, path, ["word"]).collect()) == before
+    write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    got = sorted(tuple(r) for r in keyed_table.read_latest(spark, path, ["word"]).collect())
+    assert got == [("a", 3), ("b", 5), ("c", 1)]
