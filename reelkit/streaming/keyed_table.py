@@ -44,7 +44,17 @@ def run_to_completion(updates: DataFrame, path: str, checkpoint: str,
     return query
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the path's Hadoop file system so
+    local, HDFS and object-store paths all work."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    if not _exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:
