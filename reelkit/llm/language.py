@@ -114,21 +114,23 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text",
     cut = F.create_map(*[F.lit(x) for lang, n in counts.items()
                          for x in (lang, min(whole, whole * ROWS_PER_LANGUAGE // n))])
 
-    @F.arrow_udf("struct<at:array<int>,n:array<int>>")
+    @F.arrow_udf("struct<at:binary,n:binary>")
     def counted(texts: pa.Array) -> pa.Array:
         found = [subwords(t.as_py() or b"") for t in texts]
-        at = [np.flatnonzero(c).astype(np.int32) for c in found]
+        at = [np.flatnonzero(c) for c in found]
         return pa.StructArray.from_arrays(
-            [pa.array(at, pa.list_(pa.int32())),
-             pa.array([c[i] for c, i in zip(found, at)], pa.list_(pa.int32()))], ["at", "n"])
+            [pa.array([i.astype("<i4").tobytes() for i in at], pa.binary()),
+             pa.array([c[i].astype("<i8").tobytes() for c, i in zip(found, at)], pa.binary())],
+            ["at", "n"])
 
     sample = (labelled.where(F.pmod(F.xxhash64(key), F.lit(whole)) < cut[F.col(language)])
               .select(F.col(key).alias("k"), F.col(language).alias("l"),
                       counted(F.lower(text).cast("binary")).alias("c"))
-              .where(F.size("c.at") > 0).collect())
+              .where(F.length("c.at") > 0).collect())
     sample.sort(key=lambda r: (str(r["k"]), r["l"]))
     languages = sorted({r["l"] for r in sample})
-    rows = [(np.array(r["c"]["at"]), np.array(r["c"]["n"]) / sum(r["c"]["n"])) for r in sample]
+    counts = [np.frombuffer(r["c"]["n"], "<i8") for r in sample]
+    rows = [(np.frombuffer(r["c"]["at"], "<i4"), n / n.sum()) for r, n in zip(sample, counts)]
     return fit(rows, np.array([languages.index(r["l"]) for r in sample]), languages)
 
 
