@@ -116,12 +116,14 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     @F.arrow_udf("struct<at:binary,n:binary>")
     def counted(texts: pa.Array) -> pa.Array:
-        found = [subwords(t.as_py() or b"") for t in texts]
-        at = [np.flatnonzero(c) for c in found]
+        at, n = [], []
+        for text in texts:
+            counts = subwords(text.as_py() or b"")
+            seen = np.flatnonzero(counts)
+            at.append(seen.astype("<i4").tobytes())
+            n.append(counts[seen].astype("<i4").tobytes())
         return pa.StructArray.from_arrays(
-            [pa.array([i.astype("<i4").tobytes() for i in at], pa.binary()),
-             pa.array([c[i].astype("<i8").tobytes() for c, i in zip(found, at)], pa.binary())],
-            ["at", "n"])
+            [pa.array(at, pa.binary()), pa.array(n, pa.binary())], ["at", "n"])
 
     sample = (labelled.where(F.pmod(F.xxhash64(key), F.lit(whole)) < cut[F.col(language)])
               .select(F.col(key).alias("k"), F.col(language).alias("l"),
@@ -129,7 +131,7 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text",
               .where(F.length("c.at") > 0).collect())
     sample.sort(key=lambda r: (str(r["k"]), r["l"]))
     languages = sorted({r["l"] for r in sample})
-    counts = [np.frombuffer(r["c"]["n"], "<i8") for r in sample]
+    counts = [np.frombuffer(r["c"]["n"], "<i4") for r in sample]
     rows = [(np.frombuffer(r["c"]["at"], "<i4"), n / n.sum()) for r, n in zip(sample, counts)]
     return fit(rows, np.array([languages.index(r["l"]) for r in sample]), languages)
 

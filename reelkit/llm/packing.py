@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_right
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from reelkit.session import scratch_dir
 TRIES = 4000
 #: Fillings compared for each bin, best fit first.
 CHOICES = 4
+#: Documents whose tokens a task holds at once.
+TEXTS = 256
 
 Counts = dict[int, int]
 Filling = tuple[int, ...]
@@ -170,8 +173,10 @@ def pieces(docs: DataFrame, ranks: str, size: int, end: int, key: str, text: str
         return made
 
     @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,ids:binary>>")
-    def cut_all(texts: pa.Array) -> pa.Array:
-        return pa.array((cut(t.as_py()) for t in texts), pa.list_(kind))
+    def cut_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for at in range(0, len(texts), TEXTS):
+                yield pa.array([cut(t.as_py()) for t in texts.slice(at, TEXTS)], pa.list_(kind))
 
     return docs.select(F.col(key).alias("_key"), F.inline(cut_all(F.col(text)))).withColumnRenamed(
         "_key", key)
