@@ -37,16 +37,8 @@ _LOW_BITS = 33  # monotonically_increasing_id: partition index above bit 33
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                   k: int, name: str = "rank") -> DataFrame:
     """Rows numbered 1..k within each group by ``order``; ties get distinct
-    numbers, so ``order`` should end in a unique column.
-
-    Spark limits each group before the shuffle only for k up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``; beyond it the rows are
-    numbered with ``rank_within`` so a large group still spreads over tasks.
-    """
-    threshold = int(df.sparkSession.conf.get(
-        "spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if k > threshold:
-        return rank_within(df, keys, order, name).where(F.col(name) <= k)
+    numbers, so ``order`` should end in a unique column. For deep ranks, which
+    Spark can't limit before the shuffle, use ``rank_within``."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
 

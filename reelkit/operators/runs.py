@@ -47,8 +47,9 @@ def config_times(runs: DataFrame) -> DataFrame:
 
 def speedup_fraction(speedup: Column, workers: Column) -> Column:
     """Amdahl parallel fraction implied by a speedup S at n workers:
-    (1 - 1/S) / (1 - 1/n); null when S is null or not positive."""
-    return F.when(speedup > 0, (1 - 1 / speedup) / (1 - 1 / workers))
+    (1 - 1/S) / (1 - 1/n); null when S is null or not positive, or n is 0 or 1."""
+    serial = 1 - F.try_divide(F.lit(1.0), workers)
+    return F.when(speedup > 0, F.try_divide(1 - 1 / speedup, serial))
 
 
 def clamp01(c: Column) -> Column:
@@ -57,8 +58,8 @@ def clamp01(c: Column) -> Column:
 
 
 def amdahl_speedup(fraction: Column, workers: Column) -> Column:
-    """Predicted speedup 1 / ((1 - f) + f / n)."""
-    return 1 / ((1 - fraction) + fraction / workers)
+    """Predicted speedup 1 / ((1 - f) + f / n); null when n is 0."""
+    return F.try_divide(F.lit(1.0), (1 - fraction) + F.try_divide(fraction, workers))
 
 
 def _with_speedups(configs: DataFrame, baseline: str) -> DataFrame:

@@ -9,6 +9,7 @@ so a word holding a large share of all occurrences does not skew the reduce.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -81,14 +82,14 @@ def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.
 
 
 def frequent_words(lines: DataFrame, share: float = 0.001, col: str = "value",
-                   counters: int = 4000, work_dir: str | None = None) -> DataFrame:
+                   work_dir: str | None = None) -> DataFrame:
     """Tokens making up at least ``share`` of all occurrences, with estimated
     counts, from one pass of mergeable Misra-Gries summaries.
 
     Summed over partitions, an estimate undercounts by at most
-    N / (counters + 1), where N is the total token count. With the default
-    4,000 counters that is 0.00025·N, so keeping estimates of at least
-    (share − 1/(counters + 1))·N returns every token with a true share of
+    N / (counters + 1), where N is the total token count. There are four
+    counters for each word that can have the share, so keeping estimates of at
+    least (share − 1/(counters + 1))·N returns every token with a true share of
     ``share`` or more and none below half of it. Memory per task is bounded
     by the counters and one Arrow batch; the shuffle carries at most
     ``counters`` rows per task.
@@ -98,7 +99,7 @@ def frequent_words(lines: DataFrame, share: float = 0.001, col: str = "value",
     the token total is read from it as one number, so the text is scanned
     and summarised a single time.
     """
-    spark = lines.sparkSession
+    spark, counters = lines.sparkSession, math.ceil(4 / share)
     schema = T.StructType([T.StructField("word", T.StringType()),
                            T.StructField("c", T.LongType())])
     summaries = words(lines, col).mapInPandas(

@@ -13,13 +13,14 @@ from __future__ import annotations
 import sys
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkit.operators import cleaning, profiling, ranking, summaries, tags
 from reelkit.plans import movies
 from reelkit.session import build_session, scratch_dir
 from reelkit.sources.csv import read_csv
+from reelkit.sources.runlogs import read_run_logs
 from reelkit.sources.reports import write_report, write_table
 from reelkit.sources.tables import MOVIE_SCHEMA
 
@@ -74,9 +75,9 @@ def analyse_catalogue(raw: DataFrame, out: str) -> DataFrame:
                                       MOVIE_COLUMNS).cache()
     try:
         write_report(profiling.missing_rows(wide, MOVIE_COLUMNS, ["stage"]),
-                     f"{out}/profiles/missing", single_file=True)
+                     f"{out}/profiles/missing", scale=None, single_file=True)
         write_report(profiling.numeric_rows(wide, profiling.NUMERIC_COLUMNS, ["stage"]),
-                     f"{out}/profiles/numeric", single_file=True)
+                     f"{out}/profiles/numeric", scale=None, single_file=True)
         totals = wide.select(F.col("stage"), F.col("_total"))
         audit = totals.agg(
             F.sum(F.when(F.col("stage") == "raw", F.col("_total"))).alias("rows_before"),
@@ -98,54 +99,39 @@ def movie_analysis_job(spark: SparkSession, root: str, out: str | None = None) -
                              out or scratch_dir(spark, "movie_analysis"))
 
 
-def time_genre_summary(raw: DataFrame, baseline_method: str = "SingleTask",
-                       method: str = "PySpark") -> list[tuple[str, str, float, float]]:
-    """Wall-clock seconds of the genre summary run in parallel and run as a
-    single task (the single-machine baseline), with the speedup.
-
-    Both runs execute the whole plan into Spark's ``noop`` sink, so nothing
-    is collected. The single-task run coalesces the scan and every shuffle
-    to one partition.
-    """
-    spark = raw.sparkSession
-    executors = spark.conf.get("spark.executor.instances", "local")
-
-    def summary(df):
-        return summaries.group_summary(tags.explode_genres(cleaning.clean(df)), ["genre"],
-                                       min_rows=5)
-
-    def run(df) -> float:
-        start = time.perf_counter()
-        df.write.format("noop").mode("overwrite").save()
-        return time.perf_counter() - start
-
-    parallel = run(summary(raw))
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
-    try:
-        single = run(summary(raw.coalesce(1)))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    return [(baseline_method, "1", single, 1.0),
-            (method, executors, parallel, single / parallel if parallel else None)]
-
-
-def record_timing(spark: SparkSession, rows, out: str, workload: str) -> DataFrame:
-    """Write a timing file ``<out>/<workload>/<executors>.csv`` (method,
-    executor_instances, time_seconds, four decimals), replacing the previous
-    one for this executor setting, and return the timings with speedups."""
-    df = spark.createDataFrame(rows, "method string, executor_instances string, "
-                                     "time_seconds double, speedup_vs_baseline double")
-    executors = rows[-1][1]
-    write_report(df.select("method", "executor_instances", "time_seconds"),
-                 f"{out}/{workload}/{executors}.csv", scale=4, single_file=True)
-    return df
+def time_genre_summary(raw: DataFrame) -> tuple[str, float]:
+    """The session's executor setting and the wall-clock seconds of the genre
+    summary, run in full without collecting anything."""
+    summary = summaries.group_summary(
+        tags.explode_genres(cleaning.clean(raw)), ["genre"], min_rows=5)
+    start = time.perf_counter()
+    summary.write.format("noop").mode("overwrite").save()
+    return (raw.sparkSession.conf.get("spark.executor.instances", "local"),
+            time.perf_counter() - start)
+
+
+def record_timing(spark: SparkSession, executors: str, seconds: float, out: str,
+                  workload: str) -> DataFrame:
+    """Write the timing file ``<out>/<workload>/<executors>.csv``, replacing the
+    previous one for this executor setting, and return all timings of the
+    workload with their speedup over its one-executor run, null without one."""
+    timing = spark.createDataFrame(
+        [("PySpark", executors, seconds)],
+        "method string, executor_instances string, time_seconds double")
+    write_report(timing, f"{out}/{workload}/{executors}.csv", scale=4, single_file=True)
+    every = read_run_logs(spark, out).where(F.col("workload") == workload)
+    single = F.max(F.when(F.col("workers") == 1, F.col("time_seconds"))).over(
+        Window.partitionBy("workload"))
+    return every.withColumn("speedup", F.try_divide(single, F.col("time_seconds")))
 
 
 def genre_timing_job(spark: SparkSession, root: str, out: str | None = None,
                      workload: str = "genre_summary/default") -> DataFrame:
-    rows = time_genre_summary(movies.raw_movies(spark, root))
-    return record_timing(spark, rows, out or scratch_dir(spark, "genre_timing"), workload)
+    """Time the genre summary at the session's executor count and record it
+    beside earlier timings. Run it once with one executor for the baseline."""
+    executors, seconds = time_genre_summary(movies.raw_movies(spark, root))
+    return record_timing(spark, executors, seconds, out or scratch_dir(spark, "genre_timing"),
+                         workload)
 
 
 def report_csv_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -165,7 +151,7 @@ def main(argv: list[str] | None = None) -> None:
         analyse_catalogue(read_movies(spark, args[1], fmt), args[2])
     elif args[0] == "time":
         workload = args[3] if len(args) > 3 else "genre_summary/default"
-        record_timing(spark, time_genre_summary(read_movies(spark, args[1])), args[2], workload)
+        record_timing(spark, *time_genre_summary(read_movies(spark, args[1])), args[2], workload)
     else:
         raise SystemExit(__doc__)
 

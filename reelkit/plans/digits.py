@@ -28,7 +28,8 @@ def valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split(spark, root, name):
-    return valid(spark, root).where(F.col("split") == name)
+    # The split is chosen first, so repeats are only looked for within it.
+    return features.valid_images(digit_images(spark, root).where(F.col("split") == name))
 
 
 def labelled_splits(spark: SparkSession, root: str) -> DataFrame:
@@ -94,26 +95,35 @@ def mean_gradient(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------ convolutional classifier
 
-def batch_inference(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
-    """Ten logits per valid image from the convolutional classifier (weights
-    initialised from ``seed``), with the predicted class."""
-    scored = scoring.score(valid(spark, root), ConvNet(seed=seed), "pixels", raw_pixels=True,
+def batch_inference(spark: SparkSession, root: str, seed: int = 0,
+                    weights: str | None = None) -> DataFrame:
+    """Ten logits per valid image from the convolutional classifier, with the
+    predicted class. ``weights`` is the folder ``weights`` of a training job;
+    without it the weights are initialised from ``seed``."""
+    model = ConvNet(seed=seed)
+    if weights:
+        training.load_weights(spark, model, weights)
+    scored = scoring.score(valid(spark, root), model, "pixels", raw_pixels=True,
                            keep=("image_id",), chunk=256)
     return scored.select("image_id", "logits", scoring.argmax("logits").alias("prediction"))
 
 
-def _fit(spark, root, model, shards):
+def _fit(spark, root, model, shards, out=None, epochs=len(EPOCHS), batch_size=BATCH, lr=0.01):
+    """Train on the train split. The trained weights and the total time are
+    written to ``weights`` and ``time`` below ``out``."""
     return training.fit(_split(spark, root, "train"), _split(spark, root, "test"), model,
-                        scratch_dir(spark, "training"), epochs=len(EPOCHS),
-                        batch_size=BATCH, lr=0.01, momentum=0.9, shards=shards)
+                        out or scratch_dir(spark, "training"), epochs=epochs,
+                        batch_size=batch_size, lr=lr, momentum=0.9, shards=shards)
 
 
-def train_linear_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return _fit(spark, root, LinearModel.zeros(), 1).log_frame(spark)
+def train_linear_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _fit(spark, root, LinearModel.zeros(), 1, out).log_frame(spark)
 
 
-def digit_training_job(spark: SparkSession, root: str) -> DataFrame:
-    return _fit(spark, root, ConvNet(seed=0), 1).log_frame(spark)
+def digit_training_job(spark: SparkSession, root: str, out: str | None = None,
+                       epochs: int = len(EPOCHS), batch_size: int = BATCH,
+                       lr: float = 0.01) -> DataFrame:
+    return _fit(spark, root, ConvNet(seed=0), 1, out, epochs, batch_size, lr).log_frame(spark)
 
 
 def digit_training_sharded(spark: SparkSession, root: str) -> DataFrame:
@@ -136,3 +146,21 @@ def training_time_comparison(spark: SparkSession, root: str) -> DataFrame:
          for w, total, loop, loss, acc in rows],
         "workers int, time_seconds double, training_loop_seconds double, "
         "speedup double, final_loss double, final_test_accuracy double")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m reelkit.plans.digits <tables folder> <out> [epochs] [batch size]
+    [learning rate]``: train the convolutional classifier and show its log."""
+    import sys
+
+    from reelkit.session import build_session
+    args = list(sys.argv[1:] if argv is None else argv)
+    if not 2 <= len(args) <= 5:
+        raise SystemExit(main.__doc__)
+    settings = dict(zip(("epochs", "batch_size", "lr"),
+                        (kind(x) for kind, x in zip((int, int, float), args[2:]))))
+    digit_training_job(build_session(), args[0], args[1], **settings).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -9,7 +9,9 @@ pushed-down filters and only the columns it needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkit.functions.columns import is_missing, percent, trim_spaces
@@ -205,7 +207,8 @@ def rating_histogram(spark: SparkSession, root: str, width: float = 0.5) -> Data
     """Per genre, the genre rows in each score band [b, b + width); bands
     without rows are absent. Bands are computed on the exact decimal score."""
     exact = F.col("rating_score").cast("decimal(20,10)")
-    band = (F.floor(exact / F.lit(width)) * F.lit(width)).cast("double")
+    step = F.lit(Decimal(str(width)))
+    band = (F.floor(exact / step) * step).cast("double")
     return (_genre_rows(spark, root).groupBy("genre", band.alias("band_start"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
@@ -252,10 +255,12 @@ def genre_country_counts(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_movie_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids on two or more raw rows, with row count and distinct versions.
 
-    Exact copies collapse in the first, map-side-combined aggregation, so the
-    second shuffle carries one row per distinct version only.
+    Ids are counted on the id column alone; whole rows are compared only for
+    the few ids that repeat.
     """
-    raw = raw_movies(spark, root).where(F.col("movie_id").isNotNull())
+    every = raw_movies(spark, root).where(F.col("movie_id").isNotNull())
+    repeated = every.groupBy("movie_id").count().where("count > 1").select("movie_id")
+    raw = every.join(repeated, "movie_id", "left_semi")
     versions = raw.groupBy(*MOVIE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (versions.groupBy("movie_id")
                     .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
@@ -291,3 +296,20 @@ def approx_distinct_movies_per_country(spark: SparkSession, root: str,
     """Distinct films per country from HyperLogLog++ sketches."""
     return (_country_rows(spark, root).groupBy("country")
             .agg(F.approx_count_distinct("movie_id", rsd).cast("double").alias("distinct_movies")))
+
+
+def weighted_top250(spark: SparkSession, root: str) -> DataFrame:
+    """The 250 best films by their mean score, pulled toward the overall mean as
+    if each had the average number of ratings more at that mean. Each film
+    counts once, as its latest scrape; films with too few ratings don't."""
+    latest = F.max(F.struct("rating_count", "rating_score", "year", "title")).alias("_latest")
+    films = (cleaned_movies(spark, root).groupBy("movie_id").agg(latest)
+             .select("movie_id", "_latest.*").where("rating_score != 0"))
+    mean, usual = films.agg(F.avg("rating_score"), F.avg("rating_count")).first()
+    v, m = F.col("rating_count"), F.lit(usual).cast("double")
+    score = F.coalesce(F.try_divide(
+        v * F.col("rating_score") + m * F.lit(mean).cast("double"), v + m), F.lit(mean).cast("double"))
+    order = [F.desc("weighted_score"), F.desc("rating_count"), F.col("movie_id")]
+    best = films.withColumn("weighted_score", score).orderBy(*order).limit(250)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "movie_id",
+                       "title", "year", "rating_score", "rating_count", "weighted_score")

@@ -286,3 +286,21 @@ SELECT genre,
        CAST(floor(CAST(rating_score AS DECIMAL(20, 10)) / 0.5) * 0.5 AS DOUBLE) AS band_start,
        CAST(count(*) AS BIGINT) AS rows
 FROM genre_rows GROUP BY 1, 2"""
+
+WEIGHTED_TOP250 = f"""
+WITH {CLEANED.strip()},
+films AS (
+  SELECT * FROM cleaned
+  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY rating_count DESC,
+                             rating_score DESC, year DESC, title DESC) = 1),
+rated AS (SELECT * FROM films WHERE rating_score <> 0),
+overall AS (SELECT avg(rating_score) AS c, avg(rating_count) AS m FROM rated),
+scored AS (
+  SELECT movie_id, title, year, rating_score, rating_count,
+         CASE WHEN rating_count + m = 0 THEN c
+              ELSE (rating_count * rating_score + m * c) / (rating_count + m) END AS weighted_score
+  FROM rated, overall)
+SELECT CAST(row_number() OVER (ORDER BY weighted_score DESC, rating_count DESC, movie_id) AS INT)
+         AS rank, *
+FROM scored
+QUALIFY rank <= 250"""

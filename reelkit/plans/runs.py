@@ -47,12 +47,14 @@ def run_log_upsert_batch(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def amdahl_summary_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Compute the Amdahl summary and write it as a headed CSV report with
-    four-decimal numbers under ``out`` (a new folder below the checkpoint
-    root by default), replacing the previous one."""
-    summary = runs.amdahl_summary(runs.usable_runs(job_runs(spark, root)))
+    """Compute the Amdahl summary once, as a table below the checkpoint root,
+    and write it as headed CSV files with four-decimal numbers under ``out``
+    (a new folder there by default), replacing the previous ones."""
+    table = write_table(runs.amdahl_summary(runs.usable_runs(job_runs(spark, root))),
+                        scratch_dir(spark, "amdahl_table"))
+    summary = spark.read.parquet(table)
     write_report(summary.orderBy("workload", "method", "workers"),
-                 out or scratch_dir(spark, "amdahl_summary"), scale=4, single_file=True)
+                 out or scratch_dir(spark, "amdahl_summary"), scale=4)
     return summary
 
 

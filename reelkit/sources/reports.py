@@ -20,19 +20,20 @@ def formatted(df: DataFrame, scale: int = 4) -> DataFrame:
         for f in df.schema.fields])
 
 
-def write_report(df: DataFrame, path: str, scale: int = 4,
+def write_report(df: DataFrame, path: str, scale: int | None = 4,
                  partition_by: Sequence[str] = (), single_file: bool = False) -> str:
     """Write ``df`` as headed UTF-8 CSV under ``path``, replacing earlier output.
 
     Empty strings and nulls stay distinguishable (null is written as an empty
-    field, '' as ""), and leading or trailing blanks are kept. ``single_file``
+    field, '' as ""), quotes are doubled, and leading or trailing blanks are
+    kept. Numbers have ``scale`` decimals, or are left as they are if it is None. ``single_file``
     is for small reports; large ones keep their partitioning.
     """
-    out = formatted(df, scale)
+    out = df if scale is None else formatted(df, scale)
     if single_file:
         out = out.coalesce(1)
     (out.write.mode("overwrite").partitionBy(*partition_by)
-        .option("header", True).option("encoding", "UTF-8")
+        .option("header", True).option("encoding", "UTF-8").option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
     return path

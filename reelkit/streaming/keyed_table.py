@@ -19,7 +19,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -52,13 +51,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+def _newest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The last batch id that a finished snapshot covers. A snapshot without
+    its success marker was interrupted and is passed over."""
+    if not _exists(spark, f"{path}/snapshots"):
         return None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/snapshots")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return max((int(name.removeprefix("through=")) for name in names
+                if name.startswith("through=")
+                and _exists(spark, f"{path}/snapshots/{name}/_SUCCESS")), default=None)
+
+
+def _updates(spark: SparkSession, path: str) -> DataFrame | None:
+    """The batches written so far, None if there are none. A table that exists
+    but can't be read is an error."""
+    return spark.read.parquet(f"{path}/updates") if _exists(spark, f"{path}/updates") else None
 
 
 def _latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -72,15 +81,11 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
                 schema: str | None = None) -> DataFrame:
     """The newest row per key: the newest snapshot overlaid with the batch
     folders written after it."""
-    snapshots = _read_or_none(spark, f"{path}/snapshots")
-    updates = _read_or_none(spark, f"{path}/updates")
-    through = None
-    if snapshots is not None:
-        through = snapshots.agg(F.max("through")).first()[0]
+    through, updates = _newest_snapshot(spark, path), _updates(spark, path)
     parts = []
     if through is not None:
-        parts.append(snapshots.where(F.col("through") == through)
-                              .withColumnRenamed("through", "batch_id"))
+        parts.append(spark.read.parquet(f"{path}/snapshots/through={through}")
+                     .withColumn("batch_id", F.lit(through)))
     if updates is not None:
         parts.append(updates if through is None else updates.where(F.col("batch_id") > through))
     if not parts:
@@ -94,12 +99,11 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
 def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> int | None:
     """Write the current table as a snapshot covering every batch written so
     far; returns the last batch id it covers (None when there is nothing)."""
-    updates = _read_or_none(spark, f"{path}/updates")
+    updates = _updates(spark, path)
     if updates is None:
         return None
     last = updates.agg(F.max("batch_id")).first()[0]
-    snapshots = _read_or_none(spark, f"{path}/snapshots")
-    if snapshots is not None and snapshots.agg(F.max("through")).first()[0] == last:
+    if _newest_snapshot(spark, path) == last:
         return last
     current = read_latest(spark, path, keys)
     current.write.mode("overwrite").parquet(f"{path}/snapshots/through={last}")

@@ -183,3 +183,13 @@ def test_trained_weights_are_saved_and_reload(spark, tmp_path):
                           LinearModel.zeros(features=64), str(tmp_path), epochs=1, batch_size=48)
     again = training.load_weights(spark, LinearModel.zeros(features=64), result.weights_path)
     assert np.array_equal(again.weights, result.model.weights)
+
+
+def test_saved_weights_score_as_the_training_log_says(spark, sf001, tmp_path):
+    out = str(tmp_path / "trained")
+    log = digits.digit_training_job(spark, sf001, out, epochs=1, batch_size=64, lr=0.05).collect()
+    scored = digits.batch_inference(spark, sf001, weights=f"{out}/weights")
+    test = digits.labelled_splits(spark, sf001).where("split = 'test'").select("image_id", "label")
+    right = scored.join(test, "image_id").selectExpr("avg(int(prediction = label))").first()[0]
+    assert right == pytest.approx(log[0]["test_accuracy"])
+    assert spark.read.parquet(f"{out}/time").first()[0] > 0

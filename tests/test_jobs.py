@@ -8,6 +8,7 @@ import os
 import pytest
 from helpers import assert_same, duck
 
+from reelkit.sources.reports import write_report
 from reelkit.plans import catalogue_jobs, movies, movies_sql
 from reelkit.plans import runs as run_plans
 from reelkit.sources.runlogs import read_run_logs
@@ -70,20 +71,32 @@ def test_analysis_profiles(analysed, odd):
     audit = _csv_rows(f"{out}/profiles/audit")
     want = duck(odd).execute(movies_sql.CLEANING_AUDIT).fetchone()
     assert [int(x) for x in audit[1]] == list(want)
-    missing = _csv_rows(f"{out}/profiles/missing")
-    assert len(missing) == 1 + 22
-    numeric = _csv_rows(f"{out}/profiles/numeric")
-    assert len(numeric) == 1 + 8
-
-
-def test_timing_job_writes_a_readable_timing_file(spark, sf001, tmp_path):
-    timings = catalogue_jobs.genre_timing_job(spark, sf001, str(tmp_path), "genre/run-1")
-    rows = {r.method: r for r in timings.collect()}
-    assert rows["SingleTask"].speedup_vs_baseline == 1.0
-    assert rows["PySpark"].time_seconds > 0
-    back = read_run_logs(spark, str(tmp_path)).collect()
-    assert {(r.workload, r.method) for r in back} == {("genre/run-1", "SingleTask"),
-                                                      ("genre/run-1", "PySpark")}
+    for name, sql in (("missing", movies_sql.MISSING_PROFILE),
+                      ("numeric", movies_sql.NUMERIC_SUMMARY)):
+        header, *body = _csv_rows(f"{out}/profiles/{name}")
+        query = duck(odd).execute(sql)
+        names = [d[0] for d in query.description]
+        want = {(r["stage"], r["column_name"]): r for r in
+                (dict(zip(names, row)) for row in query.fetchall())}
+        assert len(body) == len(want)
+        for row in (dict(zip(header, r)) for r in body):
+            exact = want[row.pop("stage"), row.pop("column_name")]
+            for column, value in row.items():
+                assert float(value) == pytest.approx(float(exact[column]), nan_ok=True)
+
+
+def test_reports_survive_a_standard_csv_reader(spark, tmp_path):
+    title = 'Say "hi", now\nand then'
+    write_report(spark.createDataFrame([(title, 1.5)], "a string, b double"),
+                 str(tmp_path / "r"), single_file=True)
+    assert _csv_rows(str(tmp_path / "r")) == [["a", "b"], [title, "1.5000"]]
+
+
+def test_timing_job_adds_to_earlier_timings(spark, sf001, tmp_path):
+    catalogue_jobs.record_timing(spark, "1", 100.0, str(tmp_path), "genre/run-1")
+    got = catalogue_jobs.genre_timing_job(spark, sf001, str(tmp_path), "genre/run-1").collect()
+    assert len(got) == 2 and {r.workload for r in got} == {"genre/run-1"}
+    assert all(r.speedup == pytest.approx(100 / r.time_seconds) for r in got)
 
 
 def test_amdahl_job_writes_four_decimal_report(spark, sf001, tmp_path):

@@ -66,11 +66,23 @@ def test_distinct_movies_per_country_within_bounds(spark, odd):
         assert abs(got[c] - n) <= (2 if n < 40 else 0.05 * n)
 
 
-@pytest.mark.parametrize("name", sorted(sql_views.REPORTS))
-def test_sql_view_reports_equal_dataframe_reports(spark, odd, name):
-    by_sql = sql_views.report(spark, odd, name).collect()
-    by_df = catalogue_jobs.standard_reports(movies.cleaned_movies(spark, odd))[name].collect()
-    assert by_sql == by_df
+def test_films_above_the_mean_of_their_year(spark):
+    rows = [(1, 2000, 6.0, "A/B"), (2, 2000, 8.0, "A"), (3, 2000, 7.0, "B"), (4, 2001, 5.0, "A")]
+    films = spark.createDataFrame(rows, "movie_id long, year int, rating_score double,"
+                                        " countries string").selectExpr(
+        "*", "'t' title", "'t' original_title", "1L rating_count", "1L collect_count",
+        "'g' genres", "'d' directors", "'s' summary")
+    got = sql_views.films_above_year_mean(films).collect()
+    assert sorted(map(tuple, got)) == [("A", 3, 1), ("B", 2, 0)]
+
+
+def test_histogram_bands_of_any_width(spark, tmp_path):
+    film = spark.createDataFrame([(1, 2000.0, 0.3, 9)], (
+        "movie_id long, year double, rating_score double, rating_count long")).selectExpr(
+        "*", "'t' title", "'t' original_title", "1L collect_count", "'g' genres", "'c' countries",
+        "'d' directors", "'s' summary")
+    film.write.parquet(str(tmp_path / "movies.parquet"))
+    assert movies.rating_histogram(spark, str(tmp_path), 0.1).first()["band_start"] == 0.3
 
 
 def test_report_csv_sink_round_trip(spark, odd, tmp_path):

@@ -30,6 +30,7 @@ CASES = [
     ("top_movies_per_genre", movies.top_movies_per_genre, movies_sql.TOP_MOVIES_PER_GENRE, False),
     ("genre_country_counts", movies.genre_country_counts, movies_sql.GENRE_COUNTRY_COUNTS, False),
     ("duplicate_movie_ids", movies.duplicate_movie_ids, movies_sql.DUPLICATE_MOVIE_IDS, False),
+    ("weighted_top250", movies.weighted_top250, movies_sql.WEIGHTED_TOP250, True),
     ("clean_movies", movies.clean_movies, movies_sql.CLEAN_MOVIES, False),
     ("project_columns", movies.project_columns, movies_sql.PROJECT_COLUMNS, False),
     ("split_tags", movies.split_tags, movies_sql.SPLIT_TAGS, False),

@@ -2,6 +2,7 @@
 
 import pytest
 from helpers import assert_same, duck
+from pyspark.sql import functions as F
 
 from reelkit.operators import runs
 from reelkit.plans import runs as plans
@@ -123,3 +124,9 @@ def test_utc_date_ignores_session_time_zone(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", previous)
     # 2024-03-01 02:00:00 UTC and 2024-03-01 22:59:59 UTC
     assert got == [datetime.date(2024, 3, 1)] * 2
+
+
+def test_zero_executors_give_no_fraction(spark):
+    row = spark.range(1).select(
+        runs.speedup_fraction(F.lit(2.0), F.lit(0)), runs.amdahl_speedup(F.lit(0.5), F.lit(0)))
+    assert tuple(row.first()) == (None, None)

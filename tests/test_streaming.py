@@ -96,3 +96,19 @@ def test_compaction_is_idempotent_and_preserves_reads(spark, tmp_path):
     write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
     got = sorted(tuple(r) for r in keyed_table.read_latest(spark, path, ["word"]).collect())
     assert got == [("a", 3), ("b", 5), ("c", 1)]
+
+
+def test_interrupted_snapshot_is_passed_over_and_repaired(spark, tmp_path):
+    path = str(tmp_path)
+    write = keyed_table.batch_writer(path)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
+    write(spark.createDataFrame([("b", 2), ("c", 2)], "k string, v int"), 1)
+    # A snapshot that stopped half way: one row and no success marker.
+    half = f"{path}/snapshots/through=1"
+    spark.createDataFrame([("a", 1)], "k string, v int").coalesce(1).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
+    want = [("a", 1), ("b", 2), ("c", 2)]
+    assert sorted(map(tuple, keyed_table.read_latest(spark, path, ["k"]).collect())) == want
+    assert keyed_table.compact(spark, path, ["k"]) == 1
+    assert spark.read.parquet(half).count() == 3
+    assert sorted(map(tuple, keyed_table.read_latest(spark, path, ["k"]).collect())) == want

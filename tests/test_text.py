@@ -52,17 +52,26 @@ def test_frequent_words_bounds(spark, odd):
 
 
 def test_frequent_words_with_tiny_summaries_keeps_error_bound(spark):
-    # Made-up lines with a steep frequency curve; 9 counters force many evictions.
+    # Made-up lines with a steep frequency curve; 20 counters force many evictions.
     lines = [" ".join(["w%d" % (i % (j + 1)) for i in range(40)]) for j in range(60)]
     df = spark.createDataFrame([(x,) for x in lines], "value string").repartition(4)
     exact = Counter(t for x in lines for t in x.split())
     total = sum(exact.values())
-    got = {r.word: r.n for r in words.frequent_words(df, share=0.2, counters=9).collect()}
+    got = {r.word: r.n for r in words.frequent_words(df, share=0.2).collect()}
     for w, n in exact.items():
         if n >= 0.2 * total:
             assert w in got
     for w, est in got.items():
-        assert exact[w] - total / 10 <= est <= exact[w]
+        assert exact[w] - total / 21 <= est <= exact[w]
+
+
+def test_frequent_words_finds_every_word_of_a_small_share(spark):
+    # Made-up words: 5,000 occur twice, 1,000 once.
+    share = 1 / 6000
+    df = spark.createDataFrame([(f"w{i} w{i}" if i < 5000 else f"r{i}",) for i in range(6000)],
+                               "value string").repartition(4)
+    got = {r.word for r in words.frequent_words(df, share=share).collect()}
+    assert got >= {f"w{i}" for i in range(5000)}
 
 
 def test_tokens_of_mixed_whitespace(spark):
