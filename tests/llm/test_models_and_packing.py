@@ -281,10 +281,26 @@ def test_shared_beginnings_are_written_once(spark):
 
 
 def plain_marks(text):
-    """Places of the closed syncmers of a text's words, by comparing all pairs."""
-    words = text.split()
-    runs = range(len(words) - syncmers.RUN + 1)
-    return [tuple(words[i:i + syncmers.RUN]) for i in runs]
+    """The marks of a text of many words, run by run."""
+    def hashed(*parts):
+        seed = 42
+        for part in parts:
+            seed = xxhash.xxh64_intdigest(part, seed)
+        return seed - (1 << 64) if seed >> 63 else seed
+
+    def long(n):
+        return n.to_bytes(8, "little", signed=True)
+
+    words = [w.encode() for w in text.split()]
+    pairs = [hashed(*pair) for pair in zip(words, words[1:])]
+    marks, last = [], None
+    for i in range(len(words) - syncmers.RUN + 1):
+        inside = pairs[i:i + syncmers.PAIRS]
+        if min(inside) in (inside[0], inside[-1]):
+            gap = i - (i if last is None else last)
+            marks.append(hashed(long(hashed(*map(long, inside[::2]))), gap.to_bytes(4, "little")))
+            last = i
+    return marks
 
 
 def test_fingerprints_match_shared_passages(spark):
@@ -297,9 +313,9 @@ def test_fingerprints_match_shared_passages(spark):
         syncmers.likeness(syncmers.marks(F.col("a")), syncmers.marks(F.col("b")))).collect()]
     assert got[0] == 1 and got[1] > 0.85 and got[2] < 0.02 and 0.25 < got[3] < 0.45
     assert got[4:] == [1, 0, 1]
-    shares = spark.createDataFrame([(a,)], "a string").select(
-        F.size(syncmers.marks(F.col("a")))).first()[0] / len(plain_marks(a))
-    assert 0.2 < shares < 0.4
+    for text in (a, "and so on " * 50 + b):
+        found = spark.createDataFrame([(text,)], "a string").select(syncmers.marks(F.col("a")))
+        assert found.first()[0] == plain_marks(text)
 
 
 def test_fingerprints_of_odd_rows(odd_docs):
