@@ -11,7 +11,6 @@ counts and sums, so they do not depend on arrival order or batching.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +19,18 @@ from pyspark.sql import types as T
 from reelkit.functions.columns import tokens, utc_date
 from reelkit.operators import cleaning, tags
 from reelkit.operators.runs import latest_runs
-from reelkit.session import local_path
 from reelkit.streaming.keyed_table import read_latest, run_to_completion
 
 EXACT = T.DecimalType(28, 10)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the path's own file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
     """Stream the parquet files of table ``name`` found in ``folder`` (the file
@@ -34,7 +39,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder = folder.rstrip("/")
-    if os.path.isfile(local_path(f"{folder}/{name}.parquet")):
+    if _is_file(spark, f"{folder}/{name}.parquet"):
         # A single-file table: stream the folder, admitting only that file.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(f"{folder}/{name}.parquet")
