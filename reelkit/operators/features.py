@@ -60,13 +60,15 @@ def class_balance(valid: DataFrame) -> DataFrame:
 
 
 def pixel_mean_std(valid: DataFrame, scale: float = SCALE) -> DataFrame:
-    """Count, mean and population standard deviation of all scaled pixels.
-    Each row folds its own array first, so nothing is exploded."""
+    """Count, mean and population standard deviation of all scaled pixels, each
+    image once. Each row folds its own array first, so nothing is exploded and
+    repeats are removed without shuffling pixels."""
     x = F.transform("pixels", lambda v: v.cast("double") / scale)
     per_row = valid.select(
+        "image_id",
         F.size("pixels").cast("long").alias("k"),
         F.aggregate(x, F.lit(0.0), lambda acc, v: acc + v).alias("s"),
-        F.aggregate(x, F.lit(0.0), lambda acc, v: acc + v * v).alias("ss"))
+        F.aggregate(x, F.lit(0.0), lambda acc, v: acc + v * v).alias("ss")).dropDuplicates(["image_id"])
     agg = per_row.agg(F.sum("k").alias("n_values"), F.sum("s").alias("s"),
                       F.sum("ss").alias("ss"))
     mean = F.col("s") / F.col("n_values")

@@ -10,6 +10,10 @@ workload), so no raw run is shuffled more than once and no join is needed.
 
 from __future__ import annotations
 
+from bisect import insort
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,3 +174,77 @@ def latest_runs(log: DataFrame) -> DataFrame:
                     F.col("_b.run_id").alias("run_id"),
                     F.col("_b.time_seconds").alias("time_seconds"),
                     F.col("_b.started_at").alias("started_at")))
+
+
+def published_timings(log: DataFrame, baseline: str = BASELINE_METHOD,
+                      cluster: str = CLUSTER_METHOD) -> DataFrame:
+    """For each workload and executor setting with a mean baseline time and a
+    mean cluster time above zero: a line for either, with the speedup over the
+    baseline. Numbers are rounded half away from zero to four decimals from the
+    exact quotients of the summed times."""
+    usable = usable_runs(log).where(~F.isnan("time_seconds"))
+    times = usable.groupBy("workload", "method", "executor_instances").agg(
+        F.sum(F.col("time_seconds").cast("decimal(20,6)")).alias("s"),
+        F.count(F.lit(1)).alias("n"))
+    base = (times.where(F.col("method") == baseline).groupBy("workload")
+            .agg(F.sum("s").alias("bs"), F.sum("n").alias("bn")))
+    both = (times.where(F.col("method") == cluster).join(base, "workload")
+            .where("s > 0 AND bs > 0"))
+
+    def quotient(a: str, b: str) -> Column:
+        return F.expr(f"CAST(((20000 * {a} + {b}) div (2 * {b})) * 0.0001BD AS decimal(24,4))")
+
+    def line(method: str, executors: Column, seconds: Column, speedup: Column) -> Column:
+        return F.struct(F.lit(method).alias("method"), executors.alias("executor_instances"),
+                        seconds.alias("time_seconds"), speedup.alias("speedup_vs_pandas"))
+
+    return both.select("workload", F.col("executor_instances").alias("file_executors"), F.inline(
+        F.array(line(baseline, F.lit("1"), quotient("bs", "bn"),
+                     F.lit(1).cast("decimal(24,4)")),
+                line(cluster, F.col("executor_instances"), quotient("s", "n"),
+                     quotient("(bs * n)", "(s * bn)")))))
+
+
+def regressions(log: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Runs that took over ``factor`` times the median of their configuration's
+    earlier runs, with the number and median of those.
+
+    Runs started at the same instant are not earlier than each other; runs
+    without a start are left out. Each task streams its configurations in the
+    order of time and keeps only the sorted times of the current one.
+    """
+    config = ["workload", "method", "executor_instances"]
+    usable = distinct_runs(log).where(
+        F.col("time_seconds").isNotNull() & ~F.isnan("time_seconds")
+        & F.col("executor_instances").isNotNull() & F.col("started_at").isNotNull())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, instant, times, waiting = None, None, [], []
+        for batch in batches:
+            earlier, medians, slow = [], [], []
+            starts = batch.column("started_at").cast(pa.int64())
+            for *own, start, seconds in zip(*(batch.column(c).to_pylist() for c in config),
+                                            starts.to_pylist(),
+                                            batch.column("time_seconds").to_pylist()):
+                if own != current:
+                    current, times, waiting = own, [], []
+                elif start != instant:
+                    for t in waiting:
+                        insort(times, t)
+                    waiting = []
+                instant, n = start, len(times)
+                median = (times[(n - 1) // 2] + times[n // 2]) / 2 if n else None
+                waiting.append(seconds)
+                earlier.append(n)
+                medians.append(median)
+                slow.append(n > 0 and seconds > factor * median)
+            whole = pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(earlier, pa.int64()), pa.array(medians, pa.float64())],
+                [*batch.schema.names, "earlier_runs", "median_earlier"])
+            yield whole.filter(pa.array(slow, pa.bool_()))
+
+    return (usable.select("run_id", *config, "started_at", "time_seconds")
+            .repartition(*config).sortWithinPartitions(*config, "started_at")
+            .mapInArrow(compare, "run_id long, workload string, method string, "
+                        "executor_instances string, started_at timestamp, time_seconds double, "
+                        "earlier_runs long, median_earlier double"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,12 +20,17 @@ from pyspark.sql import types as T
 from reelkit.operators.features import MEAN, SCALE, STD
 
 
-def _matrix(values: pd.Series, raw_pixels: bool) -> np.ndarray:
-    x = np.stack([np.asarray(v, dtype=np.float64) for v in values]) if len(values) \
-        else np.zeros((0, 0))
-    if raw_pixels and len(values):
-        x = (x / SCALE - MEAN) / STD
-    return x
+def pixel_matrix(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row of doubles for each list of an Arrow column of equally long lists."""
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    flat = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return flat.reshape(len(values), -1) if len(values) else np.zeros((0, 0))
+
+
+def _matrix(values: pa.Array, raw_pixels: bool) -> np.ndarray:
+    x = pixel_matrix(values)
+    return (x / SCALE - MEAN) / STD if raw_pixels else x
 
 
 def score(df: DataFrame, model, features: str = "features", raw_pixels: bool = False,
@@ -41,20 +46,22 @@ def score(df: DataFrame, model, features: str = "features", raw_pixels: bool = F
     spark = df.sparkSession
     if weights is None:
         weights = spark.sparkContext.broadcast(model)
-    fields = [f for f in df.schema.fields if f.name in keep]
-    schema = T.StructType(fields + [T.StructField("logits", T.ArrayType(T.DoubleType()))])
+    kept = df.select(*keep)
+    schema = T.StructType(kept.schema.fields + [
+        T.StructField("logits", T.ArrayType(T.DoubleType()))])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = weights.value
-        for pdf in batches:
-            for start in range(0, len(pdf), chunk):
-                part = pdf.iloc[start:start + chunk]
-                logits = m.logits(_matrix(part[features], raw_pixels))
-                out = part[list(keep)].copy()
-                out["logits"] = list(logits)
-                yield out
+        for batch in batches:
+            for start in range(0, batch.num_rows, chunk):
+                part = batch.slice(start, chunk)
+                logits = m.logits(_matrix(part.column(features), raw_pixels))
+                ends = np.arange(len(logits) + 1, dtype=np.int32) * logits.shape[1]
+                yield pa.RecordBatch.from_arrays(
+                    [*[part.column(k) for k in keep], pa.ListArray.from_arrays(ends, logits.ravel())],
+                    [*keep, "logits"])
 
-    return df.select(*keep, features).mapInPandas(run, schema)
+    return df.select(*keep, features).mapInArrow(run, schema)
 
 
 def argmax(logits: Column | str) -> Column:
@@ -105,22 +112,22 @@ def mean_gradient(df: DataFrame, model, features: str = "pixels", raw_pixels: bo
     weights = spark.sparkContext.broadcast(model)
     schema = "idx int, g double, n long"
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = weights.value
         total, count = None, 0
-        for pdf in batches:
-            for start in range(0, len(pdf), chunk):
-                part = pdf.iloc[start:start + chunk]
-                x = _matrix(part[features], raw_pixels)
-                _, g = m.loss_and_grad(x, part[label].to_numpy(dtype=np.int64))
-                g = g * len(part)
-                total = g if total is None else total + g
-                count += len(part)
+        for batch in batches:
+            for start in range(0, batch.num_rows, chunk):
+                part = batch.slice(start, chunk)
+                x = _matrix(part.column(features), raw_pixels)
+                _, g = m.loss_and_grad(x, part.column(label).to_numpy().astype(np.int64))
+                total = g * len(x) if total is None else total + g * len(x)
+                count += len(x)
         if count:
-            yield pd.DataFrame({"idx": np.arange(len(total), dtype=np.int32), "g": total,
-                                "n": np.full(len(total), count, dtype=np.int64)})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total),
+                 pa.array(np.full(len(total), count, dtype=np.int64))], ["idx", "g", "n"])
 
-    parts = df.select(features, label).mapInPandas(run, schema)
+    parts = df.select(features, label).mapInArrow(run, schema)
     per_class = model.weights.shape[1]
     return (parts.groupBy("idx").agg((F.sum("g") / F.sum("n")).alias("grad"))
                  .select((F.col("idx") / per_class).cast("int").alias("class"),

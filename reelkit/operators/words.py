@@ -111,3 +111,19 @@ def frequent_words(lines: DataFrame, share: float = 0.001, col: str = "value",
     keep_at = share - 1.0 / (counters + 1)
     return (merged.where(F.col("word").isNotNull() & (F.col("n") >= F.lit(total * keep_at)))
                   .select("word", "n"))
+
+
+def index(lines: DataFrame, scratch: str) -> DataFrame:
+    """For every token and file that holds it: its occurrences ``n``, the
+    ``first_line`` with it, and ``weight = n · ln(N/d)`` with ``d`` of all ``N``
+    files holding it. Rows equal in path and line_no count once. The counts are
+    written to the new folder ``scratch`` once, as they are needed twice."""
+    once = lines.dropDuplicates(["path", "line_no"])
+    (words(once, keep=("path", "line_no")).groupBy("word", "path")
+     .agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line"))
+     .write.parquet(scratch))
+    found = lines.sparkSession.read.parquet(scratch)
+    files = lines.select(F.count_distinct("path")).first()[0]
+    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
+    return found.join(spread, "word").select(
+        "word", "path", "n", "first_line", (F.col("n") * F.log(F.lit(files) / F.col("d"))).alias("weight"))

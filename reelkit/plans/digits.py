@@ -4,6 +4,7 @@ image_id, split, label, pixels), from validation to training."""
 from __future__ import annotations
 
 import time
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from reelkit.sources.tables import read_table
 SHARDS = 3
 EPOCHS = (1, 2, 3)
 BATCH = 128
+#: Steps that a model needs at least to score images well.
+STEPS = 120
+#: Batch sizes and learning rates to choose from.
+SETTINGS = [(64, 0.01), (64, 0.05), (128, 0.01), (128, 0.05)]
 
 
 def digit_images(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +51,8 @@ def normalize_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pixel_mean_std(spark: SparkSession, root: str) -> DataFrame:
-    return features.pixel_mean_std(_split(spark, root, "train"))
+    return features.pixel_mean_std(
+        digit_images(spark, root).where((F.col("split") == "train") & features.is_valid()))
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -67,9 +73,17 @@ def mini_batches(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------ fixed stand-in linear model
 
 def _scored(spark, root, split=None):
-    rows = valid(spark, root) if split is None else _split(spark, root, split)
-    return scoring.score(rows, LinearModel.fixed_rule(), "pixels", raw_pixels=True,
-                         keep=("image_id", "label"))
+    rows = digit_images(spark, root)
+    if split is not None:
+        rows = rows.where(F.col("split") == split)
+    return _score_once(rows, LinearModel.fixed_rule(), ("image_id", "label"))
+
+
+def _score_once(images: DataFrame, model, keep: tuple[str, ...]) -> DataFrame:
+    """Logits of every valid image once. Repeats are scored too and removed
+    afterwards, so no pixels are shuffled."""
+    return scoring.score(images.where(features.is_valid()), model, "pixels", raw_pixels=True,
+                         keep=keep, chunk=256).dropDuplicates(["image_id"])
 
 
 def predict_class(spark: SparkSession, root: str) -> DataFrame:
@@ -103,8 +117,7 @@ def batch_inference(spark: SparkSession, root: str, seed: int = 0,
     model = ConvNet(seed=seed)
     if weights:
         training.load_weights(spark, model, weights)
-    scored = scoring.score(valid(spark, root), model, "pixels", raw_pixels=True,
-                           keep=("image_id",), chunk=256)
+    scored = _score_once(digit_images(spark, root), model, ("image_id",))
     return scored.select("image_id", "logits", scoring.argmax("logits").alias("prediction"))
 
 
@@ -126,6 +139,47 @@ def digit_training_job(spark: SparkSession, root: str, out: str | None = None,
     return _fit(spark, root, ConvNet(seed=0), 1, out, epochs, batch_size, lr).log_frame(spark)
 
 
+def digit_scoring_job(spark: SparkSession, root: str, out: str | None = None,
+                      epochs: int = len(EPOCHS), batch_size: int = BATCH,
+                      lr: float = 0.01) -> DataFrame:
+    """Train the convolutional classifier for at least ``STEPS`` steps and score
+    every valid test image with the weights read back from below ``out``."""
+    trained = training.fit(_split(spark, root, "train"), None, ConvNet(seed=0),
+                           out or scratch_dir(spark, "training"), epochs=epochs,
+                           batch_size=batch_size, lr=lr, least_steps=STEPS)
+    model = training.load_weights(spark, ConvNet(seed=0), trained.weights_path)
+    test = digit_images(spark, root).where(F.col("split") == "test")
+    return _score_once(test, model, ("image_id", "label")).withColumn(
+        "prediction", scoring.argmax("logits"))
+
+
+def digit_settings_search(spark: SparkSession, root: str) -> DataFrame:
+    """Train with each of ``SETTINGS`` at the same time, choose the one that is
+    best on a held-out fifth of the train images, and test only that one."""
+    path = scratch_dir(spark, "search")
+    _split(spark, root, "train").write.parquet(path)
+    train = spark.read.parquet(path)
+    held_out = F.col("image_id") % 5 == 0
+    fitting = train.where(~held_out)
+
+    def tried(setting: tuple[int, float]) -> tuple[training.TrainingResult, float | None]:
+        result = training.fit(fitting, None, ConvNet(seed=0), scratch_dir(spark, "training"),
+                              epochs=len(EPOCHS), batch_size=setting[0], lr=setting[1],
+                              least_steps=STEPS)
+        return result, training.share_right(train.where(held_out), result.model)
+
+    with ThreadPool(len(SETTINGS)) as pool:
+        results = pool.map(tried, SETTINGS)
+    best = max(range(len(SETTINGS)), key=lambda i: results[i][1] or 0.0)
+    tested = training.share_right(_split(spark, root, "test"), results[best][0].model)
+    rows = fitting.count()
+    return spark.createDataFrame(
+        [(size, lr, rows, right, result.seconds, i == best, tested if i == best else None)
+         for i, ((size, lr), (result, right)) in enumerate(zip(SETTINGS, results))],
+        "batch_size int, learning_rate double, fit_rows long, validation_accuracy double, "
+        "train_seconds double, chosen boolean, test_accuracy double")
+
+
 def digit_training_sharded(spark: SparkSession, root: str) -> DataFrame:
     return _fit(spark, root, ConvNet(seed=0), SHARDS).log_frame(spark)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelkit.operators import runs
 from reelkit.session import scratch_dir
 from reelkit.sources.reports import write_report, write_table
+from reelkit.sources.runlogs import read_timing_files, write_timing_files
 from reelkit.sources.tables import read_table
 
 
@@ -44,8 +45,20 @@ def run_log_upsert_batch(spark: SparkSession, root: str) -> DataFrame:
     return runs.latest_runs(job_runs(spark, root))
 
 
+def workload_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled runs that took over half longer than the median run before them."""
+    return runs.regressions(read_table(spark, root, "scheduled_runs"))
+
+
 # ---------------------------------------------------------------- jobs
 
+def timing_files_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish a timing file for each workload and executor setting under
+    ``out`` and return all timings as read back from the files."""
+    return read_timing_files(spark, write_timing_files(
+        runs.published_timings(job_runs(spark, root)), out or scratch_dir(spark, "timings")))
+
+
 def amdahl_summary_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Compute the Amdahl summary once, as a table below the checkpoint root,
     and write it as headed CSV files with four-decimal numbers under ``out``

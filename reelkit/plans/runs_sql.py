@@ -108,3 +108,35 @@ SELECT CAST(started_at AS DATE) AS day, method, CAST(count(*) AS BIGINT) AS runs
        CAST(count(*) FILTER (WHERE time_seconds IS NULL) AS BIGINT) AS failed,
        avg(time_seconds) AS mean_time
 FROM distinct_runs GROUP BY 1, 2"""
+
+TIMING_FILES = """
+WITH t AS (
+  SELECT workload, method, executor_instances,
+         CAST(sum(CAST(round(time_seconds * 10000) AS BIGINT)) AS HUGEINT) AS s,
+         CAST(count(*) AS HUGEINT) AS n
+  FROM (SELECT DISTINCT ON (run_id) * FROM job_runs)
+  WHERE time_seconds IS NOT NULL AND NOT isnan(time_seconds) AND executor_instances IS NOT NULL
+  GROUP BY ALL),
+both_methods AS (
+  SELECT p.workload, p.executor_instances, p.s, p.n, b.s AS bs, b.n AS bn
+  FROM t p JOIN (SELECT workload, CAST(sum(s) AS HUGEINT) AS s, CAST(sum(n) AS HUGEINT) AS n
+                 FROM t WHERE method = 'Pandas' GROUP BY workload) b USING (workload)
+  WHERE p.method = 'PySpark' AND p.s > 0 AND b.s > 0)
+SELECT workload, executor_instances AS file_executors, 'Pandas' AS method,
+       '1' AS executor_instances, ((2 * bs + bn) // (2 * bn)) / 10000 AS time_seconds,
+       1.0::DOUBLE AS speedup_vs_pandas
+FROM both_methods
+UNION ALL
+SELECT workload, executor_instances, 'PySpark', executor_instances,
+       ((2 * s + n) // (2 * n)) / 10000, ((20000 * bs * n + s * bn) // (2 * s * bn)) / 10000
+FROM both_methods"""
+
+WORKLOAD_REGRESSIONS = """
+WITH r AS (
+  SELECT DISTINCT ON (run_id) * FROM scheduled_runs
+  WHERE time_seconds IS NOT NULL AND NOT isnan(time_seconds) AND executor_instances IS NOT NULL)
+SELECT r.run_id, r.workload, r.method, r.executor_instances, r.started_at, r.time_seconds,
+       count(*) AS earlier_runs, median(e.time_seconds) AS median_earlier
+FROM r JOIN r e ON e.workload = r.workload AND e.method = r.method
+  AND e.executor_instances = r.executor_instances AND e.started_at < r.started_at
+GROUP BY ALL HAVING r.time_seconds > 1.5 * median(e.time_seconds)"""

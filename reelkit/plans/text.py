@@ -9,6 +9,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkit.operators import words
+from reelkit.session import scratch_dir
 from reelkit.sources.tables import read_table
 from reelkit.sources.text import read_lines
 
@@ -42,6 +43,17 @@ def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     return words.top_words(text_lines(spark, root), 10)
 
 
+def text_index_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the search index of the corpus to ``out``, replacing the previous
+    one, and return it. It is stored in the order of words, so looking up a
+    word reads only the row groups whose range holds it."""
+    path = out or scratch_dir(spark, "text_index")
+    (words.index(text_lines(spark, root), scratch_dir(spark, "word_files"))
+     .repartitionByRange("word", "path").sortWithinPartitions("word", "path")
+     .write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)
+
+
 def top_words_in_folder(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The word-count job over a folder of text files, read line by line."""
     return words.top_words(read_lines(spark, folder), n)

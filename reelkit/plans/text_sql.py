@@ -28,3 +28,13 @@ counts AS (SELECT path, word, count(*) AS n FROM words GROUP BY path, word),
 ranked AS (SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY n DESC, word ASC)
                              AS INTEGER) AS rank, word, CAST(n AS BIGINT) AS n FROM counts)
 SELECT * FROM ranked WHERE rank <= 3"""
+
+TEXT_INDEX = f"""
+WITH words AS (
+  SELECT path, line_no, unnest({TOKENS}) AS word
+  FROM (SELECT DISTINCT ON (path, line_no) * FROM text_lines)),
+found AS (SELECT word, path, count(*) AS n, min(line_no) AS first_line FROM words GROUP BY ALL)
+SELECT word, path, n, first_line,
+       n * ln((SELECT count(DISTINCT path) FROM text_lines)::DOUBLE
+              / count(*) OVER (PARTITION BY word)) AS weight
+FROM found"""

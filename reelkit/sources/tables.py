@@ -51,6 +51,7 @@ SCHEMAS = {
     "movies": MOVIE_SCHEMA,
     "text_lines": TEXT_LINE_SCHEMA,
     "job_runs": JOB_RUN_SCHEMA,
+    "scheduled_runs": JOB_RUN_SCHEMA,
     "digit_images": DIGIT_IMAGE_SCHEMA,
 }
 

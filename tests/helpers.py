@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("movies", "text_lines", "job_runs", "digit_images")
+TABLES = ("movies", "text_lines", "job_runs", "scheduled_runs", "digit_images")
 
 
 def data_dir(scale: str) -> str:

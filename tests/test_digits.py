@@ -3,6 +3,7 @@ stand-in model; shard laws; model gradients against finite differences; and
 learning on a separable made-up set."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from helpers import assert_same, duck
 
@@ -151,12 +152,58 @@ def test_sharded_step_equals_combined_batch(spark, tmp_path):
     assert one.epochs[0][1] == pytest.approx(three.epochs[0][1])
 
 
-def test_cnn_training_runs(spark, tmp_path):
-    df = _separable(spark, n=100)
+def test_cnn_learns_separable_images(spark, tmp_path):
+    df = _separable(spark, n=300)
     result = training.fit(df.where("split = 'train'"), df.where("split = 'test'"),
-                          ConvNet(side=8, seed=0), str(tmp_path), epochs=2, batch_size=32)
-    assert all(np.isfinite(e[1]) and e[1] > 0 for e in result.epochs)
-    assert all(0 <= e[2] <= 1 for e in result.epochs)
+                          ConvNet(side=8, seed=0), str(tmp_path), epochs=4, batch_size=16, lr=0.05)
+    assert result.epochs[-1][1] < result.epochs[0][1]
+    assert result.epochs[-1][2] >= 0.9
+
+
+def test_one_job_trains_as_one_for_each_epoch(spark, tmp_path):
+    df = _separable(spark, n=100)
+    train, test = df.where("split = 'train'"), df.where("split = 'test'")
+    apart, together = [training.fit(train, tested, LinearModel.zeros(features=64),
+                                    str(tmp_path / name), epochs=3, batch_size=16)
+                       for name, tested in (("a", test), ("b", None))]
+    assert np.allclose(apart.model.weights, together.model.weights)
+    assert [e[:2] for e in together.epochs] == pytest.approx([e[:2] for e in apart.epochs])
+
+
+def test_training_takes_the_steps_and_rows_it_is_given(spark, tmp_path):
+    df = _separable(spark, n=100)
+    longer = training.fit(df, None, LinearModel.zeros(features=64), str(tmp_path / "a"),
+                          epochs=1, batch_size=30, least_steps=10)
+    assert len(longer.epochs) == 3
+    sampled, count = training._at_most(df, 50)
+    assert sampled.count() == count and 25 < count < 75
+    none = training.fit(df.limit(0), df, LinearModel.zeros(features=64), str(tmp_path / "b"))
+    assert none.epochs == [] and not none.model.weights.any()
+
+
+def test_mini_batches_cross_arrow_batches():
+    # Made-up rows: two epochs of five, in mini-batches of two.
+    rows = [{"epoch": e, "batch": i // 2, "label": 10 * e + i} for e in (1, 2) for i in range(5)]
+    for size in (1, 3, 10):
+        got = [(epoch, t.column("label").to_pylist()) for epoch, t in training._mini_batches(
+            pa.RecordBatch.from_pylist(rows[i:i + size]) for i in range(0, 10, size))]
+        assert got == [(1, [10, 11]), (1, [12, 13]), (1, [14]), (2, [20, 21]), (2, [22, 23]), (2, [24])]
+
+
+def test_scoring_moves_no_pixels(spark, odd):
+    for query in (digits.predict_class, digits.pixel_mean_std):
+        plan = query(spark, odd)._jdf.queryExecution().executedPlan().toString()
+        exchanges = plan.split("Exchange hashpartitioning")
+        assert len(exchanges) > 1 and "pixels" not in exchanges[0].split("HashAggregate")[-1]
+
+
+def test_saved_weights_score_test_images(spark, sf001, tmp_path):
+    scored = digits.digit_scoring_job(spark, sf001, str(tmp_path / "out"))
+    first, again = scored.collect(), digits.batch_inference(
+        spark, sf001, weights=str(tmp_path / "out" / "weights")).collect()
+    logits = {r.image_id: r.logits for r in again}
+    assert first and all(np.allclose(r.logits, logits[r.image_id]) for r in first)
+    assert np.mean([r.prediction == r.label for r in first]) > 0.5
 
 
 def test_batch_inference_scores_every_valid_image(spark, odd):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reelkit.operators import runs
 from reelkit.plans import runs as plans
 from reelkit.plans import runs_sql
+from reelkit.sources.runlogs import read_run_logs, read_timing_files, write_timing_files
 
 CASES = [
     ("speedup_vs_baseline", plans.speedup_vs_baseline, runs_sql.SPEEDUP_VS_BASELINE),
@@ -15,6 +16,8 @@ CASES = [
     ("amdahl_summary", lambda s, r: plans.amdahl_summary_job(s, r), runs_sql.AMDAHL_SUMMARY),
     ("run_time_stats", plans.run_time_stats, runs_sql.RUN_TIME_STATS),
     ("late_runs_report", plans.late_runs_report, runs_sql.LATE_RUNS_REPORT),
+    ("workload_regressions", plans.workload_regressions, runs_sql.WORKLOAD_REGRESSIONS),
+    ("timing_files", plans.timing_files_job, runs_sql.TIMING_FILES),
     ("run_log_upsert", plans.run_log_upsert_batch, runs_sql.RUN_LOG_UPSERT),
     ("run_log_ingest", lambda s, r: plans.run_log_ingest_job(s, r), runs_sql.RUN_LOG_INGEST),
 ]
@@ -126,6 +129,32 @@ def test_utc_date_ignores_session_time_zone(spark, zone):
     assert got == [datetime.date(2024, 3, 1)] * 2
 
 
+def test_timing_files_with_and_without_speedup(spark, tmp_path):
+    # Made-up timing files in both layouts, one with a quoted comma.
+    one, two = tmp_path / "a" / "x" / "2.csv", tmp_path / "b" / "local.csv"
+    for path, text in ((one, "method,executor_instances,time_seconds\nPySpark,2,1.5\n"),
+                       (two, "method,executor_instances,time_seconds,speedup_vs_pandas\n"
+                             "Pandas,1,3.0,1.0\n\"Py,Spark\",local,,\n")):
+        path.parent.mkdir(parents=True)
+        path.write_text(text)
+    got = sorted(map(tuple, read_timing_files(spark, str(tmp_path)).collect()), key=str)
+    assert got == [("a/x", "2", "PySpark", "2", 1.5, None), ("b", "local", "Pandas", "1", 3.0, 1.0),
+                   ("b", "local", "Py,Spark", "local", None, None)]
+    assert read_run_logs(spark, str(tmp_path)).where("workers = 2").count() == 1
+
+
+def test_published_files_replace_earlier_ones(spark, tmp_path):
+    # Made-up runs whose quotients end in a half at the fifth decimal.
+    log = _log(spark, [("w", "Pandas", "1", 1.0001), ("w", "Pandas", "1", 1.0002),
+                       ("w", "PySpark", "2", 2.0), ("w", "PySpark", "4", 0.0)])
+    for _ in range(2):
+        write_timing_files(runs.published_timings(log), str(tmp_path))
+    assert [p.name for p in tmp_path.rglob("*.csv")] == ["2.csv"]
+    assert (tmp_path / "w" / "2.csv").read_text().splitlines() == [
+        "method,executor_instances,time_seconds,speedup_vs_pandas",
+        "Pandas,1,1.0002,1.0000", "PySpark,2,2.0000,0.5001"]
+
+
 def test_zero_executors_give_no_fraction(spark):
     row = spark.range(1).select(
         runs.speedup_fraction(F.lit(2.0), F.lit(0)), runs.amdahl_speedup(F.lit(0.5), F.lit(0)))
