@@ -3,7 +3,7 @@
 Architecture: 3×3 convolution (padding 1) to 32 channels, ReLU, 2×2 max-pool;
 the same to 64 channels; flatten (channel-major); dense to 128, ReLU; dense
 to 10 classes. Weights and biases start uniform in ±1/sqrt(fan_in).
-Convolutions run as one matrix product over im2col patches. The model runs
+Convolutions run as one matrix product over patches. The model runs
 inside Spark tasks on Arrow batches; rows are processed in chunks to bound
 the activation memory.
 """
@@ -11,125 +11,131 @@ the activation memory.
 from __future__ import annotations
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from reelkit.models.softmax import cross_entropy
 
 
-def _im2col(x: np.ndarray) -> np.ndarray:
-    """(n, C, H, W) -> (n·H·W, C·9) patches of a 3×3, padding-1 convolution."""
-    n, c, h, w = x.shape
-    xp = np.pad(x, ((0, 0), (0, 0), (1, 1), (1, 1)))
-    win = sliding_window_view(xp, (3, 3), axis=(2, 3))  # n, C, H, W, 3, 3
-    return win.transpose(0, 2, 3, 1, 4, 5).reshape(n * h * w, c * 9)
-
-
-def _col2im(dcols: np.ndarray, shape: tuple[int, int, int, int]) -> np.ndarray:
-    n, c, h, w = shape
-    d = dcols.reshape(n, h, w, c, 3, 3).transpose(0, 3, 1, 2, 4, 5)
-    dxp = np.zeros((n, c, h + 2, w + 2))
+def _patches(x: np.ndarray) -> np.ndarray:
+    """(n, H, W, C) -> (n·H·W, 9·C) patches of a 3×3, padding-1 convolution."""
+    n, h, w, c = x.shape
+    padded = np.pad(x, ((0, 0), (1, 1), (1, 1), (0, 0)))
+    cols = np.empty((n, h, w, 3, 3, c), x.dtype)
     for i in range(3):
         for j in range(3):
-            dxp[:, :, i:i + h, j:j + w] += d[..., i, j]
-    return dxp[:, :, 1:-1, 1:-1]
+            cols[:, :, :, i, j] = padded[:, i:i + h, j:j + w]
+    return cols.reshape(n * h * w, 9 * c)
+
+
+def _matrix(weight: np.ndarray) -> np.ndarray:
+    """Weights (out, in, 3, 3) as (9·in, out), in the order of ``_patches``."""
+    return weight.transpose(2, 3, 1, 0).reshape(-1, len(weight))
 
 
 def _conv(x, weight, bias):
-    n, _, h, w = x.shape
-    cols = _im2col(x)
-    out = cols @ weight.reshape(weight.shape[0], -1).T + bias
-    return out.reshape(n, h, w, -1).transpose(0, 3, 1, 2), cols
+    cols = _patches(x)
+    return (cols @ _matrix(weight) + bias).reshape(*x.shape[:3], -1), cols
 
 
-def _conv_back(dout, cols, weight, x_shape):
-    cout = weight.shape[0]
-    dflat = dout.transpose(0, 2, 3, 1).reshape(-1, cout)
-    dw = (dflat.T @ cols).reshape(weight.shape)
-    db = dflat.sum(axis=0)
-    dx = _col2im(dflat @ weight.reshape(cout, -1), x_shape)
-    return dx, dw, db
+def _conv_weights_back(dout, cols, weight):
+    out, inner = weight.shape[:2]
+    d = dout.reshape(-1, out)
+    return (cols.T @ d).reshape(3, 3, inner, out).transpose(3, 2, 0, 1), d.sum(axis=0)
+
+
+def _conv_input_back(dout, weight):
+    n, h, w, out = dout.shape
+    d = (dout.reshape(-1, out) @ _matrix(weight).T).reshape(n, h, w, 3, 3, -1)
+    padded = np.zeros((n, h + 2, w + 2, d.shape[-1]), dout.dtype)
+    for i in range(3):
+        for j in range(3):
+            padded[:, i:i + h, j:j + w] += d[:, :, :, i, j]
+    return padded[:, 1:-1, 1:-1]
+
+
+_CORNERS = [(i, j) for i in range(2) for j in range(2)]
 
 
 def _pool(x):
-    n, c, h, w = x.shape
-    win = x.reshape(n, c, h // 2, 2, w // 2, 2).transpose(0, 1, 2, 4, 3, 5)
-    win = win.reshape(n, c, h // 2, w // 2, 4)
-    arg = win.argmax(axis=-1)  # first maximum, as the usual max-pool does
-    return np.take_along_axis(win, arg[..., None], -1)[..., 0], arg
+    """The largest value of each 2×2 square."""
+    return np.maximum(np.maximum(x[:, ::2, ::2], x[:, ::2, 1::2]),
+                      np.maximum(x[:, 1::2, ::2], x[:, 1::2, 1::2]))
 
 
-def _pool_back(dout, arg, x_shape):
-    n, c, h, w = x_shape
-    d = np.zeros((n, c, h // 2, w // 2, 4))
-    np.put_along_axis(d, arg[..., None], dout[..., None], -1)
-    d = d.reshape(n, c, h // 2, w // 2, 2, 2).transpose(0, 1, 2, 4, 3, 5)
-    return d.reshape(n, c, h, w)
+def _pool_back(dout, x, pooled):
+    """Each square's gradient goes to its first largest value."""
+    d, free = np.zeros_like(x), np.ones(pooled.shape, bool)
+    for i, j in _CORNERS:
+        here = free & (x[:, i::2, j::2] == pooled)
+        d[:, i::2, j::2] = dout * here
+        free &= ~here
+    return d
 
 
 class ConvNet:
-    """Parameters are kept as one flat float64 vector (``get_flat``/``set_flat``)."""
+    """Parameters are exchanged as one flat float64 vector (``get_flat``/``set_flat``)
+    and used in the precision ``dtype``."""
 
     def __init__(self, side: int = 28, classes: int = 10, seed: int = 0,
-                 channels: tuple[int, int] = (32, 64), hidden: int = 128):
+                 channels: tuple[int, int] = (32, 64), hidden: int = 128,
+                 dtype: type = np.float32):
         if side % 4:
             raise ValueError("image side must be a multiple of 4")
-        self.side = side
+        self.side, self.dtype = side, dtype
         c1, c2 = channels
         flat = c2 * (side // 4) ** 2
         self.shapes = [(c1, 1, 3, 3), (c1,), (c2, c1, 3, 3), (c2,),
                        (hidden, flat), (hidden,), (classes, hidden), (classes,)]
         fan_in = [9, 9, c1 * 9, c1 * 9, flat, flat, hidden, hidden]
         rng = np.random.default_rng(seed)
-        self.params = [rng.uniform(-1, 1, s) / np.sqrt(f) for s, f in zip(self.shapes, fan_in)]
+        self.params = [(rng.uniform(-1, 1, s) / np.sqrt(f)).astype(dtype)
+                       for s, f in zip(self.shapes, fan_in)]
 
     def size(self) -> int:
         return sum(p.size for p in self.params)
 
     def get_flat(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in self.params])
+        return np.concatenate([p.ravel() for p in self.params]).astype(np.float64)
 
     def set_flat(self, flat: np.ndarray) -> None:
         out, at = [], 0
         for s in self.shapes:
             k = int(np.prod(s))
-            out.append(np.asarray(flat[at:at + k], dtype=np.float64).reshape(s))
+            out.append(np.asarray(flat[at:at + k], dtype=self.dtype).reshape(s))
             at += k
         self.params = out
 
     def _forward(self, x):
         w1, b1, w2, b2, w3, b3, w4, b4 = self.params
-        x0 = x.reshape(-1, 1, self.side, self.side)
-        z1, cols1 = _conv(x0, w1, b1)
+        z1, cols1 = _conv(x.reshape(-1, self.side, self.side, 1), w1, b1)
         a1 = np.maximum(z1, 0)
-        p1, arg1 = _pool(a1)
+        p1 = _pool(a1)
         z2, cols2 = _conv(p1, w2, b2)
         a2 = np.maximum(z2, 0)
-        p2, arg2 = _pool(a2)
-        f = p2.reshape(len(x0), -1)
+        p2 = _pool(a2)
+        f = p2.transpose(0, 3, 1, 2).reshape(len(x), -1)
         z3 = f @ w3.T + b3
         a3 = np.maximum(z3, 0)
-        logits = a3 @ w4.T + b4
-        cache = (x0, z1, cols1, a1, arg1, p1, z2, cols2, a2, arg2, p2, f, z3, a3)
-        return logits, cache
+        return a3 @ w4.T + b4, (z1, cols1, a1, p1, cols2, a2, p2, f, a3)
 
     def logits(self, x: np.ndarray, chunk: int = 256) -> np.ndarray:
-        x = np.asarray(x, dtype=np.float64)
+        x = np.asarray(x, dtype=self.dtype)
         return np.concatenate([self._forward(x[i:i + chunk])[0]
                                for i in range(0, len(x), chunk)] or [np.zeros((0, 10))])
 
     def loss_and_grad(self, x: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
         """Mean cross-entropy of the rows and its flat gradient (backprop)."""
-        w1, b1, w2, b2, w3, b3, w4, b4 = self.params
-        logits, cache = self._forward(np.asarray(x, dtype=np.float64))
-        x0, z1, cols1, a1, arg1, p1, z2, cols2, a2, arg2, p2, f, z3, a3 = cache
+        w1, _, w2, _, w3, _, w4, _ = self.params
+        logits, cache = self._forward(np.asarray(x, dtype=self.dtype))
+        _, cols1, a1, p1, cols2, a2, p2, f, a3 = cache
         loss, d = cross_entropy(logits, labels)
         g4, gb4 = d.T @ a3, d.sum(axis=0)
-        d = (d @ w4) * (z3 > 0)
+        d = (d @ w4) * (a3 > 0)
         g3, gb3 = d.T @ f, d.sum(axis=0)
-        d = (d @ w3).reshape(p2.shape)
-        d = _pool_back(d, arg2, a2.shape) * (z2 > 0)
-        d, g2, gb2 = _conv_back(d, cols2, w2, p1.shape)
-        d = _pool_back(d, arg1, a1.shape) * (z1 > 0)
-        _, g1, gb1 = _conv_back(d, cols1, w1, x0.shape)
+        n, h, w, c = p2.shape
+        d = (d @ w3).reshape(n, c, h, w).transpose(0, 2, 3, 1)
+        d = _pool_back(d, a2, p2) * (a2 > 0)
+        g2, gb2 = _conv_weights_back(d, cols2, w2)
+        d = _pool_back(_conv_input_back(d, w2), a1, p1) * (a1 > 0)
+        g1, gb1 = _conv_weights_back(d, cols1, w1)
         grads = [g1, gb1, g2, gb2, g3, gb3, g4, gb4]
-        return loss, np.concatenate([g.ravel() for g in grads])
+        return loss, np.concatenate([g.ravel() for g in grads]).astype(np.float64)

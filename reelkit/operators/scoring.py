@@ -55,7 +55,7 @@ def score(df: DataFrame, model, features: str = "features", raw_pixels: bool = F
         for batch in batches:
             for start in range(0, batch.num_rows, chunk):
                 part = batch.slice(start, chunk)
-                logits = m.logits(_matrix(part.column(features), raw_pixels))
+                logits = m.logits(_matrix(part.column(features), raw_pixels)).astype(np.float64)
                 ends = np.arange(len(logits) + 1, dtype=np.int32) * logits.shape[1]
                 yield pa.RecordBatch.from_arrays(
                     [*[part.column(k) for k in keep], pa.ListArray.from_arrays(ends, logits.ravel())],

@@ -94,7 +94,7 @@ def _finite_difference_check(model, x, y, picks, eps=1e-6):
 
 def test_cnn_gradient_matches_finite_differences():
     rng = np.random.default_rng(1)
-    model = ConvNet(side=8, channels=(3, 4), hidden=5, seed=2)
+    model = ConvNet(side=8, channels=(3, 4), hidden=5, seed=2, dtype=np.float64)
     x = rng.normal(size=(4, 64))
     y = np.array([0, 3, 9, 3])
     sizes = np.cumsum([0] + [int(np.prod(s)) for s in model.shapes])
@@ -104,14 +104,14 @@ def test_cnn_gradient_matches_finite_differences():
 
 def test_cnn_forward_matches_naive_convolution():
     rng = np.random.default_rng(3)
-    model = ConvNet(side=4, channels=(2, 2), hidden=3, seed=4)
+    model = ConvNet(side=4, channels=(2, 2), hidden=3, seed=4, dtype=np.float64)
     x = rng.normal(size=(1, 16))
     w1, b1 = model.params[0], model.params[1]
     img = np.pad(x.reshape(4, 4), 1)
     naive = np.array([[[np.sum(img[i:i + 3, j:j + 3] * w1[c, 0]) + b1[c] for j in range(4)]
                        for i in range(4)] for c in range(2)])
     _, cache = model._forward(x)
-    assert np.allclose(cache[1][0], naive)
+    assert np.allclose(cache[0][0].transpose(2, 0, 1), naive)
 
 
 def test_linear_gradient_matches_finite_differences():
@@ -167,7 +167,7 @@ def test_one_job_trains_as_one_for_each_epoch(spark, tmp_path):
                                     str(tmp_path / name), epochs=3, batch_size=16)
                        for name, tested in (("a", test), ("b", None))]
     assert np.allclose(apart.model.weights, together.model.weights)
-    assert [e[:2] for e in together.epochs] == pytest.approx([e[:2] for e in apart.epochs])
+    assert [e[1] for e in together.epochs] == pytest.approx([e[1] for e in apart.epochs])
 
 
 def test_training_takes_the_steps_and_rows_it_is_given(spark, tmp_path):

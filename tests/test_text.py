@@ -16,6 +16,7 @@ CASES = [
     ("word_count", text.word_count, text_sql.WORD_COUNT, False),
     ("word_count_job", text.word_count_job, text_sql.WORD_COUNT_JOB, True),
     ("top_words_per_file", text.top_words_per_file, text_sql.TOP_WORDS_PER_FILE, False),
+    ("text_index", text.text_index_job, text_sql.TEXT_INDEX, False),
 ]
 
 
