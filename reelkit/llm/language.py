@@ -104,12 +104,14 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text",
           language: str = "lang") -> Model:
     """A model from the rows with a text and a language. Of each language, the
     ``ROWS_PER_LANGUAGE`` rows with the smallest hash of their key are used;
-    their subword counts, not their texts, go to the driver."""
+    their subword counts, not their texts, go to the driver. Without such rows the
+    model knows no language."""
     labelled = docs.where(F.col(language).isNotNull())
+    nothing_known = Model([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
     counts = {r["l"]: r["n"] for r in labelled.groupBy(F.col(language).alias("l"))
               .agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
-        raise ValueError("no row has both a text and a language")
+        return nothing_known
     whole = 1 << 30
     cut = F.create_map(*[F.lit(x) for lang, n in counts.items()
                          for x in (lang, min(whole, whole * ROWS_PER_LANGUAGE // n))])
@@ -129,6 +131,8 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text",
               .select(F.col(key).alias("k"), F.col(language).alias("l"),
                       counted(F.lower(text).cast("binary")).alias("c"))
               .where(F.length("c.at") > 0).collect())
+    if not sample:
+        return nothing_known
     sample.sort(key=lambda r: (str(r["k"]), r["l"]))
     languages = sorted({r["l"] for r in sample})
     counts = [np.frombuffer(r["c"]["n"], "<i4") for r in sample]
@@ -139,7 +143,8 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text",
 def identify(text: Column, model: Model) -> Column:
     """(language, score, accepted) of a text: its most likely language with its
     calibrated probability. A text that is null or has no letter is ``und``
-    with score 0 and is rejected; so is one whose score is at most 0.5."""
+    with score 0 and is rejected, as is every text if the model knows no language;
+    so is one whose score is at most 0.5."""
     kind = "struct<language:string,score:double,accepted:boolean>"
 
     @F.arrow_udf(kind)
@@ -152,4 +157,6 @@ def identify(text: Column, model: Model) -> Column:
 
     unknown = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"),
                        F.lit(False).alias("accepted"))
+    if not model.languages:
+        return unknown
     return F.when(text.rlike(r"\p{L}"), scored(F.lower(text).cast("binary"))).otherwise(unknown)

@@ -48,8 +48,10 @@ def test_language_of_odd_rows(spark, odd_docs, no_docs):
         lettered = any(c.isalpha() for c in r["text"] or "")
         assert (r["f"]["language"] == "und") != lettered and 0 <= r["f"]["score"] <= 1
     assert no_docs.select(language.identify(F.col("text"), model)).count() == 0
-    with pytest.raises(ValueError):
-        language.train(no_docs)
+    for unlabelled in (no_docs, odd_docs.withColumn("lang", F.lit(None).cast("string"))):
+        nothing = language.train(unlabelled)
+        found = odd_docs.select(language.identify(F.col("text"), nothing).alias("f")).collect()
+        assert {tuple(r["f"]) for r in found} == {("und", 0.0, False)}
 
 
 def plain_simhash(text, width=3):
@@ -337,3 +339,8 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark):
         docs = kept
     check_packing(corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect())
     check_packing(corpus_pipeline.run(spark, folder).collect())
+
+
+def test_pipeline_stages_without_documents(spark, no_docs):
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, no_docs, "").count() == 0
