@@ -2,6 +2,8 @@
 stand-in model; shard laws; model gradients against finite differences; and
 learning on a separable made-up set."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -190,11 +192,11 @@ def test_mini_batches_cross_arrow_batches():
         assert got == [(1, [10, 11]), (1, [12, 13]), (1, [14]), (2, [20, 21]), (2, [22, 23]), (2, [24])]
 
 
-def test_scoring_moves_no_pixels(spark, odd):
+def test_scoring_moves_no_pixels(spark, odd, capsys):
     for query in (digits.predict_class, digits.pixel_mean_std):
-        plan = query(spark, odd)._jdf.queryExecution().executedPlan().toString()
-        exchanges = plan.split("Exchange hashpartitioning")
-        assert len(exchanges) > 1 and "pixels" not in exchanges[0].split("HashAggregate")[-1]
+        query(spark, odd).explain("formatted")
+        moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        assert moved and not any("pixels" in columns for columns in moved)
 
 
 def test_saved_weights_score_test_images(spark, sf001, tmp_path):
