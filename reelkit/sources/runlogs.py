@@ -15,7 +15,7 @@ from reelkit.sources.files import write_text_files
 from reelkit.sources.text import relative_path
 
 TIMING_COLUMNS = ("method", "executor_instances", "time_seconds", "speedup_vs_pandas")
-_FILE = r"^(.*)/([^/]+)\.csv(?:/part-[^/]*)?$"
+_FILE = r"^(.*?)/([^/]+)\.csv(?:/part-[^/]*)?$"
 
 
 def read_timing_files(spark: SparkSession, root: str) -> DataFrame:
