@@ -22,7 +22,8 @@ _BETWEEN = "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum())
 WORD = f"[^{_BETWEEN}]+"
 GATE = (r"(?i)licen[sc]|copyright|reserved|spdx|public domain|creative commons|wtfpl"
         r"|permission|redistribut|unencumbered|confidential|zlib|cecill"
-        r"|cc0|cc[^0-9A-Za-z]+by|gpl|bsd")
+        r"|cc0|cc[^0-9A-Za-z]+by|gpl|bsd"
+        r"|(?:released|distributed|available|published)[^0-9A-Za-z]+under")
 
 #: Phrases whose places are counted, with their labels.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"),
@@ -87,6 +88,67 @@ NAMES = (
     ("zpl", "zope", r"zope public license"),
 )
 
+#: label, first letters, SPDX identifier as a regular expression over its words,
+#: without a version. Where the rest also names a program, a version must follow.
+IDENTIFIERS = (
+    ("afl", "afl", r"afl"),
+    ("agpl", "agpl", r"agpl"),
+    ("apache", "apache", r"apache(?= ?(?:version |v ?)?[12])"),
+    ("apsl", "apsl", r"apsl"),
+    ("artistic", "artistic", r"artistic(?= [12])"),
+    ("blueoak", "blueoak", r"blueoak"),
+    ("boost", "bsl", r"bsl(?= 1 0)"),
+    ("bsd", "0bsd", r"0bsd"),
+    ("bsd", "bsd", r"bsd(?: [1-4] clause)?(?: (?:clear|patent|views|uc))?"),
+    ("bsl", "bsl", r"bsl(?= 1 1)"),
+    ("bsl", "busl", r"busl"),
+    ("cc0", "cc0", r"cc0"),
+    ("cc-by", "cc by", r"cc by"),
+    ("cc-by-nc", "cc by nc", r"cc by nc"),
+    ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd"),
+    ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa"),
+    ("cc-by-nd", "cc by nd", r"cc by nd"),
+    ("cc-by-sa", "cc by sa", r"cc by sa"),
+    ("cddl", "cddl", r"cddl"),
+    ("cecill", "cecill", r"cecill(?: [bc])?"),
+    ("cpl", "cpl", r"cpl"),
+    ("ecl", "ecl", r"ecl"),
+    ("epl", "epl", r"epl"),
+    ("eupl", "eupl", r"eupl"),
+    ("gfdl", "gfdl", r"gfdl"),
+    ("gpl", "gpl", r"gpl"),
+    ("isc", "isc", r"isc"),
+    ("lgpl", "lgpl", r"lgpl"),
+    ("lppl", "lppl", r"lppl(?: 1 3[ac])?"),
+    ("mit", "mit", r"mit"),
+    ("mpl", "mpl", r"mpl"),
+    ("ms-pl", "ms pl", r"ms pl"),
+    ("ms-rl", "ms rl", r"ms rl"),
+    ("ncsa", "ncsa", r"ncsa"),
+    ("odbl", "odbl", r"odbl"),
+    ("ofl", "ofl", r"ofl"),
+    ("openssl", "openssl", r"openssl"),
+    ("osl", "osl", r"osl"),
+    ("php", "php", r"php(?= 3)"),
+    ("postgresql", "postgresql", r"postgresql"),
+    ("psf", "psf", r"psf"),
+    ("psf", "python", r"python(?= 2)"),
+    ("ruby", "ruby", r"ruby"),
+    ("sspl", "sspl", r"sspl"),
+    ("unlicense", "unlicense", r"unlicense"),
+    ("upl", "upl", r"upl"),
+    ("vim", "vim", r"vim"),
+    ("w3c", "w3c", r"w3c"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("zlib", "zlib", r"zlib"),
+    ("zpl", "zpl", r"zpl"),
+)
+#: What may follow an identifier: a version, and which other ones are allowed.
+NUMBER = (r"(?: ?(?:version |v ?)?[0-9]{1,8}(?: [0-9]{1,2}){0,2})?"
+          r"(?: only| or later)?")
+#: Programs that share their license's identifier: "released under" may mean them.
+PROGRAMS = ("openssl", "php", "postgresql", "psf", "ruby", "vim")
+
 #: label, keyword, wording that stands for a license without naming it.
 WORDING = (
     ("mit", "charge", r"permission is hereby granted free of charge to any person"),
@@ -108,14 +170,17 @@ WORDING = (
 CONFIDENCE = (1.0, 0.9, 0.7, 0.5)
 
 
+def whole(pattern: str) -> str:
+    """``pattern`` where it begins and ends with a word."""
+    return rf"(?<![^ ]){pattern}(?![^ ])"
+
+
 def rules() -> list[tuple[str, str, str, int]]:
     """Every rule as (label, keyword, pattern, priority; 0 is the highest).
 
     Each named license has three rules: its notice, its tag and its bare name.
+    Each identifier has one, its notice; ``_tagged`` finds it in tags.
     """
-    def whole(pattern: str) -> str:
-        return rf"(?<![^ ]){pattern}(?![^ ])"
-
     notice = r"(?:licen[sc]ed|released|distributed|available|published) under (?:the )?"
     version = r"(?: (?:version |v ?)?[0-9](?: [0-9])*)?"
     made = []
@@ -123,21 +188,48 @@ def rules() -> list[tuple[str, str, str, int]]:
         made.append((label, keyword, whole(notice + f"(?:terms of the )?{name}{version}"), 0))
         made.append((label, keyword, whole(f"spdx license identifier {name}{version}"), 1))
         made.append((label, keyword, whole(name + version), 2))
+    for label, letters, name in IDENTIFIERS:
+        under = r"licen[sc]ed under (?:the )?" if label in PROGRAMS else notice
+        made.append((label, f" {letters}", whole(f"{under}(?:terms of the )?{name}{NUMBER}"), 0))
     made += [(label, keyword, whole(words), 3 if len(words) < 30 else 0)
              for label, keyword, words in WORDING]
     return made
 
 
+def _tagged(joined: Column) -> Column:
+    """(label, priority, start, end) of every identifier in a tag, which may
+    join several by "or" and "and" and grant exceptions."""
+    tag = "spdx license identifier"
+    one = (f"(?:{'|'.join(name for _, _, name in IDENTIFIERS)}){NUMBER}"
+           r"(?: with(?: [^ ]+){1,6}? exception(?: [0-9]+){0,3})?")
+    table = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(letters).alias("letters"),
+                               F.lit(whole(name + NUMBER)).alias("pattern"))
+                      for label, letters, name in IDENTIFIERS])
+
+    def within(place: Column) -> Column:
+        start = place["start"]
+        said = F.substring(joined, start + 1, place["end"] - start)
+        return let(said, lambda s: F.flatten(F.transform(
+            F.filter(table, lambda r: F.contains(s, r["letters"])),
+            lambda r: F.transform(match_spans(s, r["pattern"]), lambda m: F.struct(
+                r["label"].alias("label"), F.lit(1).alias("priority"),
+                (start + m["start"]).alias("start"), (start + m["end"]).alias("end"))))))
+
+    tags = match_spans(F.when(F.contains(joined, F.lit(tag)), joined).otherwise(""),
+                       whole(f"{tag} {one}(?: (?:or|and) {one})*"))
+    return F.flatten(F.transform(tags, within))
+
+
 def _detections(joined: Column) -> Column:
     """(label, priority, start, end) of every rule match in the joined words."""
     table = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
                                F.lit(pattern).alias("pattern"), F.lit(priority).alias("priority"))
                       for label, keyword, pattern, priority in rules()])
     tried = F.filter(table, lambda r: F.contains(joined, r["keyword"]))
-    return F.flatten(F.transform(tried, lambda r: F.transform(
+    return F.concat(_tagged(joined), F.flatten(F.transform(tried, lambda r: F.transform(
         match_spans(joined, r["pattern"]), lambda s: F.struct(
             r["label"].alias("label"), r["priority"].alias("priority"),
-            s["start"].alias("start"), s["end"].alias("end")))))
+            s["start"].alias("start"), s["end"].alias("end"))))))
 
 
 def _unsuppressed(found: Column) -> Column:

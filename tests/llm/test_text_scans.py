@@ -158,6 +158,11 @@ def test_license_places_match_plain_loop(spark, folder, texts):
     ("Licensed under CC BY-NC 4.0.", {"cc-by-nc"}),
     ("SPDX-License-Identifier: MPL-2.0 Mozilla Public License", {"mpl"}),
     ("Permission is hereby granted, free of charge, to any person", {"mit"}),
+    ("SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Classpath-exception-2.0) AND ISC",
+     {"mit", "gpl", "isc"}),
+    ("SPDX-License-Identifier: MIT\nbindings for python 2 and ruby", {"mit"}),
+    ("Released under MIT.", {"mit"}), ("Licensed under the terms of the LGPLv2.1", {"lgpl"}),
+    ("Licensed under Apache-2.0", {"apache"}), ("Available under Apache Spark", set()),
     ("the committee licensed a summit", set()), (None, set())])
 def test_license_rules_and_suppression(spark, text, labels):
     found = spark.createDataFrame([(text,)], "text string").select(
@@ -165,6 +170,27 @@ def test_license_rules_and_suppression(spark, text, labels):
     assert {d["label"] for d in found["detections"]} == labels
 
 
+def test_bare_license_tags(spark):
+    tags = {
+        "MIT": "mit", "Apache-2.0": "apache", "MPL-2.0": "mpl", "LGPL-2.1": "lgpl",
+        "LGPL-3.0-or-later": "lgpl", "AGPL-3.0": "agpl", "GPL-3.0-only": "gpl", "GPL-2.0+": "gpl",
+        "ISC": "isc", "Zlib": "zlib", "0BSD": "bsd", "BSD-3-Clause": "bsd", "BSL-1.0": "boost",
+        "BUSL-1.1": "bsl", "CC0-1.0": "cc0", "CC-BY-4.0": "cc-by", "CC-BY-NC-SA-4.0": "cc-by-nc-sa",
+        "AFL-3.0": "afl", "APSL-2.0": "apsl", "Artistic-2.0": "artistic", "BlueOak-1.0.0": "blueoak",
+        "CDDL-1.0": "cddl", "CECILL-2.1": "cecill", "CPL-1.0": "cpl", "ECL-2.0": "ecl",
+        "EPL-2.0": "epl", "EUPL-1.2": "eupl", "GFDL-1.3-or-later": "gfdl", "LPPL-1.3c": "lppl",
+        "MS-PL": "ms-pl", "MS-RL": "ms-rl", "NCSA": "ncsa", "ODbL-1.0": "odbl", "OFL-1.1": "ofl",
+        "OpenSSL": "openssl", "OSL-3.0": "osl", "PHP-3.01": "php", "PostgreSQL": "postgresql",
+        "Python-2.0": "psf", "Ruby": "ruby", "SSPL-1.0": "sspl", "Unlicense": "unlicense",
+        "UPL-1.0": "upl", "Vim": "vim", "W3C": "w3c", "WTFPL": "wtfpl", "ZPL-2.1": "zpl"}
+    table = spark.createDataFrame([(t, f"// SPDX-License-Identifier: {t}\n") for t in tags],
+                                  "tag string, text string")
+    found = table.select("tag", licenses.detect(F.col("text")).alias("d")).collect()
+    assert {r["tag"]: {d["label"] for d in r["d"]["detections"]} for r in found} == {
+        tag: {label} for tag, label in tags.items()}
+    assert all(r["d"]["score"] == 0.9 for r in found)
+
+
 def plain_targets(sizes, most=3):
     weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(
         sorted(sizes, key=lambda s: (s is None, s or "")))}
