@@ -20,7 +20,8 @@ from reelkit.llm.spans import let, match_spans
 #: Letters, digits and everything beyond ASCII; the others are listed singly.
 _BETWEEN = "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum())
 WORD = f"[^{_BETWEEN}]+"
-GATE = (r"(?i)licen[sc]|copyright|reserved|spdx|public domain|creative commons|wtfpl"
+GATE = (r"(?i)licen[sc]|copyright|reserved|spdx|wtfpl"
+        r"|public[^0-9A-Za-z]+domain|creative[^0-9A-Za-z]+commons"
         r"|permission|redistribut|unencumbered|confidential|zlib|cecill"
         r"|cc0|cc[^0-9A-Za-z]+by|gpl|bsd"
         r"|(?:released|distributed|available|published)[^0-9A-Za-z]+under")

@@ -163,6 +163,8 @@ def test_license_places_match_plain_loop(spark, folder, texts):
     ("SPDX-License-Identifier: MIT\nbindings for python 2 and ruby", {"mit"}),
     ("Released under MIT.", {"mit"}), ("Licensed under the terms of the LGPLv2.1", {"lgpl"}),
     ("Licensed under Apache-2.0", {"apache"}), ("Available under Apache Spark", set()),
+    ("This is public-domain work.", {"public-domain"}), ("in the public\n  domain", {"public-domain"}),
+    ("Creative\nCommons Attribution", {"cc-by"}),
     ("the committee licensed a summit", set()), (None, set())])
 def test_license_rules_and_suppression(spark, text, labels):
     found = spark.createDataFrame([(text,)], "text string").select(
