@@ -153,11 +153,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 shingle: int = 3, most: int = 3) -> DataFrame:
-    """``docs`` with one row of every component: the one with the smallest key.
-    Of rows that repeat that key, one stays."""
-    kept = (near_duplicates(docs, key, text, shingle, most)
-            .where(F.col(key).eqNullSafe(F.col("component_id")))
-            .select(F.col(key).alias("_kept")).distinct())
-    first = Window.partitionBy(key).orderBy(key)
-    return (docs.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
-            .withColumn("_row", F.row_number().over(first)).where("_row = 1").drop("_row"))
+    """``docs`` with one row of every component: the one with the smallest key,
+    a null key counting as the largest.
+
+    Rows are told apart by a number of their own, so different texts stay even
+    if they repeat a key or have none. The numbers are written once with the
+    rows; they would change if the rows were read anew in another order.
+    """
+    path = scratch_dir(docs.sparkSession, "numbered")
+    docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"),
+                fingerprint(F.col(text), shingle).alias("print"),
+                F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    own = F.col("doc").getField(key)
+    classes = rows.groupBy("print").agg(
+        F.min(F.struct(own.isNull().alias("none"), own.alias("key"), "row")).alias("best"))
+    found = components(links(classes.select("print", F.col("print").alias("first")), most))
+    kept = (classes.join(found, F.col("print") == F.col("node"), "left")
+            .groupBy(F.coalesce("component", "print")).agg(F.min("best").alias("best"))
+            .select(F.col("best.row").alias("row")))
+    return rows.join(kept, "row", "left_semi").select("doc.*")

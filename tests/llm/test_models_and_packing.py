@@ -111,6 +111,17 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates.one_of_each(no_docs).count() == 0
 
 
+def test_different_texts_stay_without_keys_of_their_own(spark):
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdefg", k=5)) for _ in range(60)) for _ in range(12)]
+    keys = [None] * 4 + [7] * 4 + [1, 2, 3, 4]
+    rows = [*zip(keys, texts), (None, texts[8]), (0, texts[9]), (7, texts[0]), (7, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.one_of_each(docs).collect()]
+    want = dict(zip(texts, keys)) | {texts[9]: 0, texts[0]: 7}
+    assert Counter(kept) == Counter((key, text) for text, key in want.items())
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 100), (7, None)],
                                   "a int, b int")
