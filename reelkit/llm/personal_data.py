@@ -34,7 +34,16 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
-NAME = re.compile(r"\b[A-Z][a-zà-ÿ]+(?: [A-Z][a-zà-ÿ]+){1,2}\b")
+#: Words that announce a name and are no part of it.
+_CUES = ("mr|mrs|ms|dr|herr|frau|monsieur|madame|mme|mlle|señora?|sra?|name|nombre|nom|contact|"
+         "regards|sincerely|signed")
+_UPPER = f"[{''.join(filter(str.isupper, map(chr, range(0x10000))))}]"
+#: Small letters, and the accents that follow a letter in decomposed text.
+_LOWER = f"[{''.join(filter(str.islower, map(chr, range(0x10000))))}\u0300-\u036f]"
+#: A capital, then small letters, among them single capitals, hyphens and
+#: apostrophes, but not the "'s" of a genitive.
+_NAME = rf"{_UPPER}(?:(?:-|['’](?!s\b))?{_UPPER}?{_LOWER})+"
+NAME = re.compile(rf"\b(?!(?i:{_CUES})\b){_NAME}(?: {_NAME}){{1,2}}\b")
 IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 #: Frequent given names.
 GIVEN = frozenset("""
@@ -45,6 +54,8 @@ Joan John Jorge Jose Joseph Juan Julia Julie Karen Karl Kevin Klaus Laura Linda
 Luis Manuel Marco Margaret Maria Marie Mark Martin Mary Matthew Michael Michel Miguel Nancy Nicolas
 Pablo Patricia Patrick Paul Pedro Peter Philippe Pierre Richard Robert Sandra Sara Sarah Sofia Sophie
 Stefan Stephen Steven Susan Thomas Ursula William Wolfgang
+Álvaro André Andrés Ángel Björn Élodie Émilie Éric François Françoise Günter Hélène Inés Jérôme Jörg
+José Jürgen Lucía María Óscar Raúl René Sofía Stéphane Zoé
 """.split())
 #: Capitalised words that begin places, dates and titles rather than names.
 OTHER = frozenset("""
@@ -52,8 +63,7 @@ January February March April May June July August September October November Dec
 Monday Tuesday Wednesday Thursday Friday Saturday Sunday The This That These Those New North South
 East West Saint United University Street Avenue License Public General Version Copyright
 """.split())
-PERSON_CUE = re.compile(r"(?:\b(?:mr|mrs|ms|dr|herr|frau|monsieur|madame|señora?|name|contact|"
-                        r"regards|sincerely|signed)\b\.?[:,]?\s*)$", re.IGNORECASE)
+PERSON_CUE = re.compile(rf"(?:\b(?:{_CUES})\b\.?[:,]?\s*)$", re.IGNORECASE)
 IDENTITY_CUE = re.compile(r"(?:ssn|social security|identity|tax id|passport)\D{0,20}$",
                           re.IGNORECASE)
 
@@ -101,7 +111,8 @@ def candidates(text: str) -> Iterator[tuple[Span, tuple[int, ...]]]:
     line)."""
     for m in NAME.finditer(text):
         words = m[0].split(" ")
-        listed = 1 if words[0] in GIVEN else -1 if OTHER.intersection(words) else 0
+        given = not GIVEN.isdisjoint(words[0].split("-"))
+        listed = 1 if given else -1 if OTHER.intersection(words) else 0
         cue = 1 if PERSON_CUE.search(text, max(0, m.start() - 24), m.start()) else 0
         begins = m.start() == 0 or text[m.start() - 1] == "\n"
         yield ("name", *m.span()), (0 if len(words) == 2 else -1, listed, cue, 0, int(begins))

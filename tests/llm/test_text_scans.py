@@ -127,6 +127,20 @@ def test_votes_find_names_and_leave_capitalised_words(spark):
     assert all([s["kind"] for s in r["s"]] == ["name"] * (r["doc_id"] < 9) for r in found)
 
 
+def test_names_of_four_languages(spark):
+    # Made-up people.
+    names = ["John McDonald", "Mary O'Brien", "Élodie Martin", "Jean-Luc D’Aubigné", "Ángel Pérez",
+             "Íñigo Núñez", "Jürgen Müller-Brandt", "Özlem Weiß", "E\u0301lodie Martin"]
+    cues = ["Mme", "Name:", "Herr", "Sra.", "Mr."]
+    texts = [(name, f"so {cue} {name}'s text") for name in names for cue in cues]
+    texts += [(None, f"The Apache License and New Garden {i} are no people.") for i in range(200)]
+    docs = spark.createDataFrame(texts, "name string, text string")
+    found = docs.select("*", personal_data.find(
+        F.col("text"), personal_data.train(docs)).alias("s")).collect()
+    for r in found:
+        assert [r["text"][s["start"]:s["end"]] for s in r["s"]] == [r["name"]] * bool(r["name"])
+
+
 def test_redaction_replaces_spans(spark):
     # Made-up addresses.
     docs = spark.createDataFrame([("é me@x.org, 1.2.3.4!",), ("none",), (None,)], "text string")
