@@ -14,10 +14,12 @@ from reelkit.llm import (
     licenses,
     mixing,
     near_duplicates,
+    near_vectors,
     packing,
     personal_data,
     secrets,
     tokens,
+    vector_codes,
     vectors,
 )
 from reelkit.llm.spans import listed
@@ -105,3 +107,13 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, root, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The code of every vector, with its error and that of its label."""
+    return vector_codes.compress(read_table(spark, root, "embeddings"))
+
+
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """How many vectors every vector links with, and the group it is in."""
+    return near_vectors.near_duplicates(read_table(spark, root, "embeddings"))
