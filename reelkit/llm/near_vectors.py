@@ -15,6 +15,7 @@ connect those that are linked.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -75,12 +76,18 @@ class Buckets:
         return (steps.view(np.uint64) * self.mixed).sum(2, dtype=np.uint64).view(np.int64)
 
 
-def _compare(rows: np.ndarray, buckets: np.ndarray, table: int, across: bool, piece: np.ndarray,
+@lru_cache(maxsize=1)
+def _hashing(dims: int, directions: int, tables: int) -> Buckets:
+    """The same buckets in every task, set up once in each Python process."""
+    return Buckets(dims, directions, tables)
+
+
+def _compare(rows: np.ndarray, hashing: Buckets, table: int, across: bool, piece: np.ndarray,
              copies: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """How many rows each one links with in this cell, copies counted, and the
     place of a row that it is connected with. ``across`` two pieces, only rows
     of one are compared with rows of the other."""
-    n = len(rows)
+    n, buckets = len(rows), None
     links, group, places = np.zeros(n, np.int64), np.arange(n), np.arange(n)
     for start in range(0, n, ROWS):
         near = rows[start:start + ROWS] @ rows.T >= least
@@ -89,7 +96,12 @@ def _compare(rows: np.ndarray, buckets: np.ndarray, table: int, across: bool, pi
         if across:
             near &= piece[here] != piece
         a, b = np.nonzero(near)
+        if not len(a):
+            continue
         a += start
+        if buckets is None:
+            buckets = np.concatenate([hashing.of(rows[i:i + ROWS])[:, :table]
+                                      for i in range(0, n, ROWS)])
         for earlier in range(table):
             new = buckets[a, earlier] != buckets[b, earlier]
             a, b = a[new], b[new]
@@ -110,9 +122,12 @@ def links(classes: DataFrame, dims: int, least: float, count: int) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def filed(vectors: pa.Array) -> pa.Array:
-        found = Buckets(dims, directions, tables).of(units(vectors, dims))
+        hashing = _hashing(dims, directions, tables)
+        found = [hashing.of(units(vectors.slice(i, ROWS), dims)).ravel()
+                 for i in range(0, len(vectors), ROWS)]
         return pa.ListArray.from_arrays(
-            np.arange(0, found.size + 1, tables, dtype=np.int32), found.ravel())
+            np.arange(0, len(vectors) * tables + 1, tables, dtype=np.int32),
+            np.concatenate([np.zeros(0, np.int64), *found]))
 
     @F.arrow_udf("array<struct<a:bigint,b:bigint,n:bigint>>")
     def compared(table: pa.Array, across: pa.Array, cells: pa.Array) -> pa.Array:
@@ -120,14 +135,13 @@ def links(classes: DataFrame, dims: int, least: float, count: int) -> DataFrame:
         if not len(members):
             return pa.array([[] for _ in cells], _FOUND)
         number, copies, piece = (members.field(f).to_numpy() for f in ("number", "copies", "piece"))
-        rows = units(members.field("v"), dims)
-        buckets = Buckets(dims, directions, tables).of(rows)
+        vectors, hashing = members.field("v"), _hashing(dims, directions, tables)
         ends = np.cumsum(cells.value_lengths().to_numpy())
         for t, two, start, end in zip(table.to_pylist(), across.to_pylist(),
                                       [0, *ends[:-1]], ends):
             cell, own = slice(start, end), number[start:end]
-            more, group = _compare(rows[cell], buckets[cell], t, two, piece[cell],
-                                   copies[cell], least)
+            more, group = _compare(units(vectors.slice(start, end - start), dims), hashing, t,
+                                   two, piece[cell], copies[cell], least)
             made.append([{"a": own[i], "b": None, "n": more[i]} for i in np.flatnonzero(more)]
                         + [{"a": own[i], "b": own[group[i]], "n": 0}
                            for i in np.flatnonzero(group != np.arange(len(group)))])
