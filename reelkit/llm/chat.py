@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -67,7 +68,7 @@ class _Tree:
     """One tree while it is written."""
 
     def __init__(self, encoding):
-        self.encode = encoding.encode_ordinary
+        self.encode = partial(tokens.encode, encoding)
         self.ids, self.turns, self.conversations, self.spelled = [], [], [], 0
         self.path: list[tuple[tuple[str, str], int]] = []
 

@@ -103,9 +103,9 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text",
           language: str = "lang") -> Model:
     """A model from the rows with a text and a language. Of each language, the
-    ``ROWS_PER_LANGUAGE`` rows with the smallest hash of their key are used;
-    their subword counts, not their texts, go to the driver. Without such rows the
-    model knows no language."""
+    ``ROWS_PER_LANGUAGE`` rows with the smallest hash of key and text are used,
+    about, repeated rows once; their subword counts, not their texts, go to the
+    driver. Without such rows the model knows no language."""
     labelled = docs.where(F.col(language).isNotNull())
     nothing_known = Model([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
     counts = {r["l"]: r["n"] for r in labelled.groupBy(F.col(language).alias("l"))
@@ -127,13 +127,13 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return pa.StructArray.from_arrays(
             [pa.array(at, pa.binary()), pa.array(n, pa.binary())], ["at", "n"])
 
-    sample = (labelled.where(F.pmod(F.xxhash64(key), F.lit(whole)) < cut[F.col(language)])
+    sample = (labelled.where(F.pmod(F.xxhash64(key, text), F.lit(whole)) < cut[F.col(language)])
               .select(F.col(key).alias("k"), F.col(language).alias("l"),
                       counted(F.lower(text).cast("binary")).alias("c"))
-              .where(F.length("c.at") > 0).collect())
+              .where(F.length("c.at") > 0).distinct().collect())
     if not sample:
         return nothing_known
-    sample.sort(key=lambda r: (str(r["k"]), r["l"]))
+    sample.sort(key=lambda r: (str(r["k"]), r["l"], r["c"]["at"], r["c"]["n"]))
     languages = sorted({r["l"] for r in sample})
     counts = [np.frombuffer(r["c"]["n"], "<i4") for r in sample]
     rows = [(np.frombuffer(r["c"]["at"], "<i4"), n / n.sum()) for r, n in zip(sample, counts)]

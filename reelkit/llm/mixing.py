@@ -11,10 +11,11 @@ so what a source yields differs from its target by about one document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkit.llm.numbering import number_within
+from reelkit.session import scratch_dir
 
 #: Words are separated by the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -55,6 +56,55 @@ def cycled_weights(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
         (F.pmod(place, F.lit(len(weights))) + 1).cast("int")))
 
 
+def _mixed(docs: DataFrame, weights: tuple[float, ...], most: float, key: str, text: str,
+           source: str, seed: int) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with numbers for column names, so that they clash with nothing,
+    and the size, source_size, target and copies of every row; and the columns
+    that give it its own names back.
+
+    Sampling only needs a narrow table of keys, sources and sizes. Texts are
+    moved once, when rows are joined with their copies.
+    """
+    spark = docs.sparkSession
+    names = docs.columns
+    plain = docs.toDF(*map(str, range(len(names))))
+    own = [F.col(f"`{names.index(c)}`") for c in (key, source, text)]
+    # Rows with equal keys, sources and texts are one address, of 128 bits.
+    plain = plain.withColumns({"_a": F.xxhash64(*own), "_b": F.xxhash64(F.lit(1), *own)})
+    path = scratch_dir(spark, "sizes")
+    size = F.coalesce(F.regexp_count(own[2], F.lit(WORD)), F.lit(0)).cast("long")
+    (plain.select("_a", "_b", own[1].alias("source"), size.alias("size"))
+     .groupBy("_a", "_b", "source", "size").agg(F.count(F.lit(1)).alias("rows"))
+     .write.parquet(path))
+    sized = spark.read.parquet(path)
+    # How many documents of each size a source has; far fewer rows than documents.
+    sizes = sized.groupBy("source", "size").agg(F.sum("rows").alias("_n"))
+    totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("_n")).alias("source_size"))
+    goals = targets(cycled_weights(totals, weights), most).withColumnRenamed("source", "_goal")
+    smaller = (Window.partitionBy("source").orderBy("size")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    steps = (sizes.withColumn("_smaller", F.coalesce(F.sum("_n").over(smaller), F.lit(0)))
+             .join(goals, F.col("source").eqNullSafe(F.col("_goal")))
+             .select(F.col("source").alias("_of"), F.col("size").alias("_of_size"),
+                     "_smaller", "source_size", "target"))
+    numbered = number_within(sized, ["source", "size"], "_a", "_number", "rows").join(
+        steps, F.col("source").eqNullSafe(F.col("_of")) & (F.col("size") == F.col("_of_size")))
+    start = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(STARTS)) / F.lit(STARTS)
+    places = numbered.select(
+        F.col("_a").alias("_c"), F.col("_b").alias("_d"), "size", "source_size", "target",
+        start.alias("_start"), (F.col("_smaller") + F.col("_number")).alias("_first"))
+    # Equal rows take the places of their address one after the other.
+    again = F.row_number().over(Window.partitionBy("_a", "_b").orderBy("_a")) - 1
+    each = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    before = F.col("_first") + F.col("_again")
+    passed = (F.floor(F.col("_start") + each * (before + 1))
+              - F.floor(F.col("_start") + each * before))
+    made = (plain.join(places, (F.col("_a") == F.col("_c")) & (F.col("_b") == F.col("_d")))
+            .withColumn("_again", again)
+            .withColumn("copies", F.least(passed, F.ceil(each)).cast("int")))
+    return made, [F.col(f"`{i}`").alias(name) for i, name in enumerate(names)]
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), most: float = 3.0,
         key: str = "doc_id", text: str = "text", source: str = "source",
         seed: int = 7) -> DataFrame:
@@ -64,37 +114,17 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), most: flo
     A null or blank text has size 0 and does not influence the mix. A null
     source is a source of its own. Repeated rows count and are sampled each on
     their own. The same rows give the same mix, whatever their order. Columns
-    named size, source_size, target or copies are replaced.
+    of ``docs`` named size, source_size, target or copies are replaced.
     """
-    made = ["size", "source_size", "target", "copies"]
-    kept = docs.drop(*made)
-    sized = (kept.withColumn("size", F.coalesce(
-                 F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
-             .withColumn("_source", F.col(source)))
-    # How many documents of each size a source has; far fewer rows than documents.
-    sizes = sized.groupBy("_source", "size").agg(F.count(F.lit(1)).alias("_n"))
-    totals = (sizes.groupBy(F.col("_source").alias("source"))
-              .agg(F.sum(F.col("size") * F.col("_n")).alias("source_size")))
-    goals = targets(cycled_weights(totals, weights), most).withColumnRenamed("source", "_goal")
-    smaller = (Window.partitionBy("_source").orderBy("size")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    steps = (sizes.withColumn("_smaller", F.coalesce(F.sum("_n").over(smaller), F.lit(0)))
-             .join(goals, F.col("_source").eqNullSafe(F.col("_goal")))
-             .select(F.col("_source").alias("_of"), F.col("size").alias("_of_size"),
-                     "_smaller", "source_size", "target"))
-    numbered = number_within(sized, ["_source", "size"], key, "_number").join(
-        steps, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("size") == F.col("_of_size")))
-    each = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    start = F.pmod(F.xxhash64(F.lit(seed), "_source"), F.lit(STARTS)) / F.lit(STARTS)
-    before = F.col("_smaller") + F.col("_number")
-    passed = F.floor(start + each * (before + 1)) - F.floor(start + each * before)
-    return numbered.select(
-        *kept.columns, "size", "source_size", "target",
-        F.least(passed, F.ceil(each)).cast("int").alias("copies"))
+    mixed, own = _mixed(docs, weights, most, key, text, source, seed)
+    made = ("size", "source_size", "target", "copies")
+    return mixed.select(*[c for c, n in zip(own, docs.columns) if n not in made], *made)
 
 
-def repeated(mixed: DataFrame) -> DataFrame:
-    """Each row of ``mix`` as often as it is taken, without the mix's columns."""
+def repeated(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), most: float = 3.0,
+             key: str = "doc_id", text: str = "text", source: str = "source",
+             seed: int = 7) -> DataFrame:
+    """Each row of ``docs`` as often as ``mix`` takes it, with all its columns."""
+    mixed, own = _mixed(docs, weights, most, key, text, source, seed)
     return (mixed.where("copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .drop("_copy", "size", "source_size", "target", "copies"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*own))

@@ -115,8 +115,11 @@ def links(classes: DataFrame, most: int) -> DataFrame:
         return pa.array([_forest(f.as_py(), most) for f in files],
                         pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    together = F.count(F.lit(1)).over(Window.partitionBy("half", "blocks"))
-    shared = _filed(classes, most).withColumn("_n", together).where("_n > 1")
+    filed = _filed(classes, most)
+    crowds = (filed.groupBy(F.col("half").alias("_half"), F.col("blocks").alias("_blocks"))
+              .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"))
+    shared = filed.join(crowds, (F.col("half") == F.col("_half"))
+                        & (F.col("blocks") == F.col("_blocks")))
     pieces = F.ceil(F.col("_n") / PIECE).cast("int")
     own = F.pmod(F.xxhash64("print"), pieces).cast("int")
     files = (shared.withColumn("_own", own)
@@ -142,34 +145,49 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     docs.select(F.col(key).alias("key"),
                 fingerprint(F.col(text), shingle).alias("print")).write.parquet(path)
     prints = docs.sparkSession.read.parquet(path)
-    classes = prints.groupBy("print").agg(F.min("key").alias("first"))
-    found = components(links(classes, most))
-    joined = (classes.join(found, F.col("first") == F.col("node"), "left")
-              .select(F.col("print").alias("_print"),
-                      F.coalesce("component", "first").alias("component_id")))
+    classes = prints.groupBy("print").agg(F.min("key").alias("key"))
+    joined = (_with_component(classes, most)
+              .select(F.col("print").alias("_print"), "component", "key"))
+    smallest = (joined.groupBy(F.col("component").alias("_of"))
+                .agg(F.min("key").alias("component_id")))
+    joined = (joined.join(smallest, F.col("component") == F.col("_of"))
+              .select("_print", "component_id"))
     return (prints.join(joined, F.col("print") == F.col("_print"))
             .select(F.col("key").alias(key), F.col("print").alias("fingerprint"), "component_id"))
 
 
+def _with_component(classes: DataFrame, most: int) -> DataFrame:
+    """``classes``, one row for each ``print``, with the ``component`` of each:
+    the smallest print that links connect with it."""
+    found = components(links(classes.select("print", F.col("print").alias("first")), most))
+    return (classes.join(found, F.col("print") == F.col("node"), "left")
+            .withColumn("component", F.coalesce("component", "print")).drop("node"))
+
+
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 shingle: int = 3, most: int = 3) -> DataFrame:
     """``docs`` with one row of every component: the one with the smallest key,
     a null key counting as the largest.
 
-    Rows are told apart by a number of their own, so different texts stay even
-    if they repeat a key or have none. The numbers are written once with the
-    rows; they would change if the rows were read anew in another order.
+    Rows are told apart by key and text, so different texts stay even if they
+    repeat a key or have none. Only fingerprints are compared and written;
+    texts are moved once, when the chosen rows are taken from ``docs``.
     """
-    path = scratch_dir(docs.sparkSession, "numbered")
-    docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"),
-                fingerprint(F.col(text), shingle).alias("print"),
-                F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    names = docs.columns
+    plain = docs.toDF(*map(str, range(len(names))))
+    own = [F.col(f"`{names.index(c)}`") for c in (key, text)]
+    # Rows with equal keys and texts are one address, of 128 bits.
+    plain = plain.withColumns({"_a": F.xxhash64(*own), "_b": F.xxhash64(F.lit(1), *own)})
+    path = scratch_dir(docs.sparkSession, "fingerprints")
+    (plain.select(own[0].isNull().alias("none"), own[0].alias("key"), "_a", "_b",
+                  fingerprint(own[1], shingle).alias("print")).write.parquet(path))
     rows = docs.sparkSession.read.parquet(path)
-    own = F.col("doc").getField(key)
-    classes = rows.groupBy("print").agg(
-        F.min(F.struct(own.isNull().alias("none"), own.alias("key"), "row")).alias("best"))
-    found = components(links(classes.select("print", F.col("print").alias("first")), most))
-    kept = (classes.join(found, F.col("print") == F.col("node"), "left")
-            .groupBy(F.coalesce("component", "print")).agg(F.min("best").alias("best"))
-            .select(F.col("best.row").alias("row")))
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    best = F.min(F.struct("none", "key", "_a", "_b")).alias("best")
+    chosen = (_with_component(rows.groupBy("print").agg(best), most)
+              .groupBy("component").agg(F.min("best").alias("best"))
+              .select(F.col("best._a").alias("_c"), F.col("best._b").alias("_d")))
+    every = F.xxhash64(*[F.col(f"`{i}`") for i in range(len(names))])
+    again = F.row_number().over(Window.partitionBy("_a", "_b").orderBy(every))
+    return (plain.join(chosen, (F.col("_a") == F.col("_c")) & (F.col("_b") == F.col("_d")))
+            .withColumn("_again", again).where("_again = 1")
+            .select(*[F.col(f"`{i}`").alias(name) for i, name in enumerate(names)]))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,9 @@ from reelkit.llm import tokens
 from reelkit.llm.numbering import number_within
 from reelkit.session import scratch_dir
 
-#: Partial packings that the search may extend before it settles for the best.
+#: Steps of the search after its first packing. The best packing so far counts
+#: when they are used up.
 TRIES = 4000
-#: Fillings compared for each bin, best fit first.
-CHOICES = 4
 #: Documents whose tokens a task holds at once.
 TEXTS = 256
 
@@ -33,44 +32,60 @@ Counts = dict[int, int]
 Filling = tuple[int, ...]
 
 
-def _dominates(a: Filling, b: Filling) -> bool:
-    """Whether the pieces of ``b`` fit into the places that ``a`` fills, so
-    that any packing with ``b`` here can have ``a`` here instead."""
-    room = list(a)
-    for piece in b:
-        at = next((i for i, left in enumerate(room) if left >= piece), None)
-        if at is None:
-            return False
-        room[at] -= piece
-    return True
-
-
-def fillings(counts: Counts, room: int) -> list[Filling]:
-    """The best undominated ways to fill ``room``, least waste first."""
+def _sums(pieces: Iterable[tuple[int, int]], most: int) -> Iterator[int]:
+    """For the first 0, 1, 2, ... of the (length, number) pairs, the sums up to
+    ``most`` that some of their pieces have, as the bits of a number."""
+    within, sums = (1 << (most + 1)) - 1, 1
+    yield sums
+    for n, k in pieces:
+        k, step = min(k, most // n), 1
+        while k:
+            step = min(step, k)
+            sums |= sums << (n * step) & within
+            k, step = k - step, step * 2
+        yield sums
+
+
+def _dominated(filling: Filling, waste: int, left: int) -> bool:
+    """Whether one of the lengths ``left``, given as bits, could replace some
+    pieces of the filling, or none, and waste less, or just as much but with
+    fewer pieces. The pieces that it frees are smaller and fit wherever it did."""
+    one = several = wider = 0
+    for n in filling:
+        several |= (one | several) << n
+        one |= 1 << n
+    for more in range(1, waste + 1):
+        wider |= (1 | one | several) << more
+    return bool((several | wider) & left)
+
+
+def fillings(counts: Counts, room: int) -> Iterator[Filling]:
+    """All undominated ways to fill ``room``, made one at a time: least waste
+    first, then those with longer pieces. No filling at all is the empty one."""
     lengths = sorted(n for n, k in counts.items() if k and n <= room)
-    found: list[tuple[int, Filling]] = []
-    exact = 0
-    for first in reversed(lengths):
-        chosen, left = [first], room - first
-        while left:
-            at = bisect_right(lengths, min(left, chosen[-1]))
-            while at and counts[lengths[at - 1]] <= chosen.count(lengths[at - 1]):
-                at -= 1
-            if not at:
-                break
-            chosen.append(lengths[at - 1])
-            left -= chosen[-1]
-        found.append((left, tuple(chosen)))
-        exact += not left
-        if exact == CHOICES:
-            break
-    kept: list[Filling] = []
-    for _, filling in sorted(found, key=lambda f: (f[0], len(f[1]))):
-        if len(kept) == CHOICES:
-            break
-        if not any(_dominates(better, filling) for better in kept):
-            kept.append(filling)
-    return kept or [()]
+    reached = list(_sums([(n, counts[n]) for n in lengths], room))
+
+    def exactly(total: int, shortest: int) -> Iterator[Filling]:
+        """Fillings with this sum from the ``shortest`` lengths."""
+        if not total:
+            yield ()
+            return
+        for i in range(min(shortest, bisect_right(lengths, total)), 0, -1):
+            if not reached[i] >> total & 1:
+                return
+            n = lengths[i - 1]
+            for k in range(min(counts[n], total // n), 0, -1):
+                if reached[i - 1] >> (total - k * n) & 1:
+                    for rest in exactly(total - k * n, i - 1):
+                        yield (n,) * k + rest
+
+    every = sum(1 << n for n in lengths)
+    for total in range(room, -1, -1):
+        if reached[-1] >> total & 1:
+            for filling in exactly(total, len(lengths)):
+                used = sum(1 << n for n in set(filling) if filling.count(n) == counts[n])
+                if not _dominated(filling, room - total, every ^ used):
+                    yield filling
 
 
 def least_bins(counts: Counts, size: int) -> int:
@@ -91,42 +106,50 @@ def least_bins(counts: Counts, size: int) -> int:
     return int((number[size] - number[half] + -(-over // size)).max())
 
 
+def _completed(left: Counts, size: int) -> Iterator[tuple[Filling, int]]:
+    """Ways to complete the bin of the longest piece left, each for as many bins
+    as there are pieces for, and then for one bin."""
+    longest = max(left)
+    rest = {**left, longest: left[longest] - 1}
+    for choice in fillings(rest, size - longest):
+        whole = (longest, *choice)
+        most = min(left[n] // whole.count(n) for n in set(whole))
+        yield whole, most
+        if most > 1:
+            yield whole, 1
+
+
 def pack(counts: Counts, size: int, tries: int = TRIES) -> list[tuple[Filling, int]]:
     """(lengths in a bin, number of such bins) for ``counts`` pieces of each
     length from 1 to ``size``, in as few bins as the search finds.
 
-    Each step takes the longest piece left and completes its bin in the ways
-    of ``fillings``, for as many bins at once as there are pieces for. The
-    first descent takes the best fit each time; it is the packing to beat.
-    A branch ends when its bins so far and the least for the rest, which
-    counts the waste so far, can't beat the best packing. The search ends when
-    that is proven best or after ``tries`` steps.
+    Each step takes the longest piece left and completes its bin. The first
+    descent takes the best fit each time; it is the packing to beat. Going
+    back, the search takes the next of all undominated fillings. A branch ends
+    when its bins so far and the least for the rest, which counts the waste so
+    far, can't beat the best packing. The search ends when that is proven best
+    or after ``tries`` steps.
     """
     counts = {n: k for n, k in counts.items() if k}
     goal, best, best_plan = least_bins(counts, size), float("inf"), None
-    waiting = [(counts, None, 0, 0, None)]
-    while waiting and best > goal and (best_plan is None or tries > 0):
-        before, filling, times, bins, plan = waiting.pop()
+    branches = [(counts, 0, goal, None, _completed(counts, size))] if counts else []
+    while branches and best > goal and (best_plan is None or tries > 0):
+        left, bins, least, plan, ways = branches[-1]
+        way = next(ways, None) if least < best else None
+        if way is None:
+            branches.pop()
+            continue
         tries -= 1
-        left = dict(before)
-        for n in filling or ():
+        filling, times = way
+        left, bins, plan = dict(left), bins + times, (way, plan)
+        for n in filling:
             left[n] -= times
-        if filling:
-            bins, plan = bins + times, ((filling, times), plan)
         left = {n: k for n, k in left.items() if k}
-        if bins + least_bins(left, size) >= best:
-            continue
-        if not left:
+        least = bins + (least_bins(left, size) if left else 0)
+        if not left and bins < best:
             best, best_plan = bins, plan
-            continue
-        longest = max(left)
-        rest = {**left, longest: left[longest] - 1}
-        for choice in reversed(fillings(rest, size - longest)):
-            whole = (longest, *choice)
-            most = min(left[n] // whole.count(n) for n in set(whole))
-            if most > 1:
-                waiting.append((left, whole, 1, bins, plan))
-            waiting.append((left, whole, most, bins, plan))
+        elif least < best:
+            branches.append((left, bins, least, plan, _completed(left, size)))
     made = []
     while best_plan:
         step, best_plan = best_plan
@@ -158,11 +181,7 @@ def pieces(docs: DataFrame, ranks: str, size: int, end: int, key: str, text: str
                       ("ids_crc32", pa.int64()), ("ids", pa.binary())])
 
     def cut(text: str | None) -> list[dict]:
-        encoding = tokens.load(ranks)
-        text = text or ""
-        ids = (encoding.encode(text, allowed_special="all") if tokens.END_OF_TEXT in text
-               else encoding.encode_ordinary(text))
-        ids.append(end)
+        ids = [*tokens.encode(tokens.load(ranks), text or "", special=True), end]
         data = np.array(ids, "<u4")
         bounds = [0, *range(len(ids) % size or size, len(ids) + 1, size)]
         made = []
@@ -194,7 +213,8 @@ def pack_documents(docs: DataFrame, ranks: str, size: int = 1024, end: int = 2,
     """
     spark = docs.sparkSession
     path = scratch_dir(spark, "pieces")
-    pieces(docs, ranks, size, end, key, text, with_ids).write.parquet(path)
+    (pieces(docs, ranks, size, end, key, text, with_ids)
+     .withColumn("_row", F.monotonically_increasing_id()).write.parquet(path))
     cut = spark.read.parquet(path)
     counts = {r["length"]: r["n"] for r in
               cut.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -203,9 +223,13 @@ def pack_documents(docs: DataFrame, ranks: str, size: int = 1024, end: int = 2,
         _places(pack(counts, size)),
         "of long, lowest long, beyond long, each long, first_sequence long, at long")
     number = F.col("_number") - F.col("lowest")
-    return (number_within(cut, ["length"], key, "_number")
-            .join(F.broadcast(places), (F.col("length") == F.col("of"))
-                  & (F.col("_number") >= F.col("lowest")) & (F.col("_number") < F.col("beyond")))
-            .select(*[c for c in cut.columns if c != "ids" or with_ids],
-                    F.expr("first_sequence + (_number - lowest) div each").alias("sequence_id"),
-                    (F.col("at") + F.pmod(number, F.col("each")) * F.col("length")).alias("offset")))
+    placed = (number_within(cut.select("_row", "length"), ["length"], "_row", "_number")
+              .join(F.broadcast(places), (F.col("length") == F.col("of"))
+                    & (F.col("_number") >= F.col("lowest")) & (F.col("_number") < F.col("beyond")))
+              .select("_row", F.expr("first_sequence + (_number - lowest) div each").alias(
+                          "sequence_id"),
+                      (F.col("at") + F.pmod(number, F.col("each")) * F.col("length")).alias(
+                          "offset")))
+    # Only row numbers and lengths are numbered and placed; token ids move once.
+    kept = [c for c in cut.columns if c != "_row" and (c != "ids" or with_ids)]
+    return cut.join(placed, "_row").select(*kept, "sequence_id", "offset")

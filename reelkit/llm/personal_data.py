@@ -218,3 +218,18 @@ def redact(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
         ordered, start, step, lambda done: F.concat(
             done["text"], F.substring(text, done["at"] + 1, F.length(text)))))
+
+
+def redacted(docs: DataFrame, weights: np.ndarray, text: str = "text",
+             length: str = "n_chars") -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced by its kind, and ``length``
+    set to the new number of characters where a text changed. Other columns
+    stay as they are, whatever their names."""
+    names = docs.columns
+    own = {name: F.col(f"`{i}`") for i, name in enumerate(names)}
+    plain = docs.toDF(*map(str, range(len(names)))).withColumn("_found", find(own[text], weights))
+    changed = plain.withColumn("_text", F.when(
+        F.size("_found") > 0, redact(own[text], F.col("_found"))))
+    new = own | {text: F.coalesce("_text", own[text]),
+                 length: F.coalesce(F.length("_text").cast("bigint"), own[length])}
+    return changed.select(*[new[name].alias(name) for name in names])

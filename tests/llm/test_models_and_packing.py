@@ -122,6 +122,24 @@ def test_different_texts_stay_without_keys_of_their_own(spark):
     assert Counter(kept) == Counter((key, text) for text, key in want.items())
 
 
+def test_texts_without_or_with_shared_keys_still_link_others(spark):
+    words = [f"w{i}" for i in range(400)]
+    prints, texts = {}, []
+    for i in range(0, 400, 4):
+        text = " ".join(words[:i] + words[i + 4:])
+        texts.append(text)
+        prints[text] = near_duplicates.simhash(text.encode(), 3)
+    keys = [None if i % 3 else i % 7 for i in range(len(texts))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(
+        list(zip(keys, texts)), "doc_id long, text string")).collect()
+    group = plain_components([(i, prints[t] & (1 << 64) - 1) for i, t in enumerate(texts)])
+    least = {g: min((keys[i] for i in group if group[i] == g and keys[i] is not None),
+                    default=None) for g in group.values()}
+    assert 1 < len(least) < len(texts)
+    assert Counter((r["doc_id"], r["component_id"]) for r in got) == Counter(
+        (keys[i], least[group[i]]) for i in group)
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 100), (7, None)],
                                   "a int, b int")
@@ -176,6 +194,23 @@ def test_tokens_equal_for_every_character():
     assert odd == []
 
 
+def test_very_long_runs_of_blanks_have_the_same_tokens():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoding = tokens.load(tokens.ranks_file())
+    long = [" " * 3_000_000 + "word", "a" + "\n" * 3_000_000 + "b"]
+    long += ["x y" + blank * 20_000 + tail + blank * 12_000 for blank in (" ", "\t\n", "\u3000", "\x1c")
+             for tail in ("a", "!", "<|endoftext|>b", "")]
+    for text in long:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert tokens.encode(encoding, text, special=True) == ids
+
+
+def test_fillings_are_those_that_nothing_dominates():
+    assert list(packing.fillings({3: 1, 2: 2}, 4)) == [(2, 2), (3,)]
+    assert packing.pack({6: 1, 3: 1, 2: 2}, 10) == [((6, 2, 2), 1), ((3,), 1)]
+    assert list(packing.fillings({5: 1}, 4)) == [()]
+
+
 def fewest_bins(lengths, size):
     """Exact, by trying every bin for every piece."""
     best = len(lengths)

@@ -242,7 +242,7 @@ def test_mix_meets_targets(spark, folder):
 def test_mix_of_odd_rows(odd_docs, no_docs):
     mixed = mixing.mix(odd_docs)
     assert mixed.count() == odd_docs.count() and mixing.mix(no_docs).count() == 0
-    assert mixing.repeated(mixed).columns == [c for c in odd_docs.columns if c != "size"]
+    assert mixing.repeated(odd_docs).columns == odd_docs.columns
     total = mixed.groupBy("source").agg(F.first("target").alias("t"), F.first("source_size")).agg(
         F.sum("t"), F.sum("first(source_size)")).first()
     assert total[0] == pytest.approx(total[1])
