@@ -2,8 +2,14 @@
 
 Each stage takes the session, the documents that the stage before kept, and the
 folder of the tables, and returns what it keeps. All but the last return the
-columns of the documents. ``run`` writes every stage's result to the shared
-scratch folder and reads it again, so a lost executor never repeats a stage.
+columns of the documents, with their own values whatever their names. ``run``
+writes every stage's result to the shared scratch folder and reads it again,
+so a lost executor never repeats a stage.
+
+A text that is null or empty has no known language, so the first stage drops
+it. Documents that repeat an id, or have none, are told apart by their texts;
+repeated rows are near-duplicates. Among near-duplicates the smallest id stays.
+Without documents every stage gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,19 +36,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, personal data in their texts replaced by its kind."""
-    weights = personal_data.train(docs)
-    found = docs.withColumn("_found", personal_data.find(F.col("text"), weights))
-    text = F.when(F.size("_found") > 0, personal_data.redact(F.col("text"), F.col("_found")))
-    changed = found.withColumn("_text", text)
-    return changed.withColumns({
-        "text": F.coalesce("_text", "text"),
-        "n_chars": F.coalesce(F.length("_text").cast("bigint"), "n_chars"),
-    }).select(*docs.columns)
+    return personal_data.redacted(docs, personal_data.train(docs))
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the weighted mix of sources takes them."""
-    return mixing.repeated(mixing.mix(docs))
+    return mixing.repeated(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
