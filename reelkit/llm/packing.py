@@ -46,46 +46,47 @@ def _sums(pieces: Iterable[tuple[int, int]], most: int) -> Iterator[int]:
         yield sums
 
 
-def _dominated(filling: Filling, waste: int, left: int) -> bool:
-    """Whether one of the lengths ``left``, given as bits, could replace some
-    pieces of the filling, or none, and waste less, or just as much but with
-    fewer pieces. The pieces that it frees are smaller and fit wherever it did."""
-    one = several = wider = 0
-    for n in filling:
-        several |= (one | several) << n
-        one |= 1 << n
-    for more in range(1, waste + 1):
-        wider |= (1 | one | several) << more
-    return bool((several | wider) & left)
-
-
 def fillings(counts: Counts, room: int) -> Iterator[Filling]:
     """All undominated ways to fill ``room``, made one at a time: least waste
-    first, then those with longer pieces. No filling at all is the empty one."""
+    first, then those with a longer first piece. No filling at all is the empty one.
+
+    A filling is dominated if a length that is left over could replace some of
+    its pieces, or none, and waste less, or just as much but with fewer pieces;
+    the pieces that it frees fit wherever it did. Such a length is longer than
+    each piece that it replaces. Pieces are added from long to short, so a
+    beginning that is dominated is given up with all that follows from it.
+    """
     lengths = sorted(n for n, k in counts.items() if k and n <= room)
     reached = list(_sums([(n, counts[n]) for n in lengths], room))
 
-    def exactly(total: int, shortest: int) -> Iterator[Filling]:
-        """Fillings with this sum from the ``shortest`` lengths."""
+    def exactly(total: int, shortest: int, left: int, one: int, several: int) -> Iterator[Filling]:
+        """Fillings with this sum from the ``shortest`` lengths. ``one`` and
+        ``several`` are the sums of so many pieces chosen before."""
         if not total:
-            yield ()
+            if not left & ((2 << waste) - 2):
+                yield ()
             return
         for i in range(min(shortest, bisect_right(lengths, total)), 0, -1):
             if not reached[i] >> total & 1:
                 return
-            n = lengths[i - 1]
-            for k in range(min(counts[n], total // n), 0, -1):
+            n, some, more = lengths[i - 1], one, several
+            for k in range(1, min(counts[n], total // n) + 1):
+                more |= (some | more) << n
+                some |= 1 << n
+                over = more
+                for wider in range(1, waste + 1):
+                    over |= (some | more) << wider
+                rest = left ^ 1 << n if k == counts[n] else left
+                if over & rest:
+                    break
                 if reached[i - 1] >> (total - k * n) & 1:
-                    for rest in exactly(total - k * n, i - 1):
-                        yield (n,) * k + rest
+                    for others in exactly(total - k * n, i - 1, rest, some, more):
+                        yield (n,) * k + others
 
     every = sum(1 << n for n in lengths)
-    for total in range(room, -1, -1):
-        if reached[-1] >> total & 1:
-            for filling in exactly(total, len(lengths)):
-                used = sum(1 << n for n in set(filling) if filling.count(n) == counts[n])
-                if not _dominated(filling, room - total, every ^ used):
-                    yield filling
+    for waste in range(room + 1):
+        if reached[-1] >> (room - waste) & 1:
+            yield from exactly(room - waste, len(lengths), every, 0, 0)
 
 
 def least_bins(counts: Counts, size: int) -> int:

@@ -123,9 +123,9 @@ def test_different_texts_stay_without_keys_of_their_own(spark):
 
 
 def test_texts_without_or_with_shared_keys_still_link_others(spark):
-    words = [f"w{i}" for i in range(400)]
     prints, texts = {}, []
     for i in range(0, 400, 4):
+        words = [f"{i % 5}w{j}" for j in range(400)]
         text = " ".join(words[:i] + words[i + 4:])
         texts.append(text)
         prints[text] = near_duplicates.simhash(text.encode(), 3)
