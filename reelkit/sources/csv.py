@@ -1,15 +1,24 @@
 """Headed CSV files whose quoted fields may hold commas, line breaks and
 doubled quotes.
 
-Records that span lines need ``multiLine``, and then Spark cannot split a
-file: each file is read by one task. Large inputs should therefore arrive as
-many files (or be converted to parquet once); ``multiline=False`` restores
-splitting for files known to have no embedded line breaks.
+Spark reads a file with such records in one task. Here any number of tasks
+read one. A line break ends a record if an even number of quotes comes before
+it in the file. So a first scan counts the quotes in every block of a file, the
+counts are summed up from block to block, and each block then knows whether it
+begins inside a quoted field. A second scan joins the lines of each record and
+hands them to Spark's own parser. A record that crosses blocks is put together
+from its pieces. This needs every quote to belong to a quoted field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 READ_OPTIONS = {
@@ -26,7 +35,13 @@ READ_OPTIONS = {
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multiline: bool = True) -> DataFrame:
     """Read headed CSV with the declared ``schema``, or infer column types
-    from the whole input when no schema is given."""
+    from the whole input when no schema is given. Only inference from records
+    that span lines needs one task for each file; ``multiline=False`` is for
+    files without such records."""
+    if schema is not None and multiline:
+        options = {k: v for k, v in READ_OPTIONS.items() if k != "header"} | {"multiLine": "true"}
+        row = F.from_csv("record", schema.toDDL(), options)
+        return records(spark, path).select(row.alias("row")).select("row.*")
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", multiline)
     if schema is not None:
         reader = reader.schema(schema)
@@ -35,6 +50,87 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+def records(spark: SparkSession, path: str) -> DataFrame:
+    """(record,) for every record of the CSV files at ``path`` but their headers
+    and empty lines."""
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("block")))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    earlier = (Window.partitionBy("file").orderBy("block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    # One row for each block of a file, far fewer bytes than a millionth of the input.
+    inside = (lines.groupBy("file", "block").agg(F.sum(quotes).alias("n"))
+              .withColumn("before", F.sum("n").over(earlier)).where("before % 2 = 1")
+              .select(F.col("file").alias("_file"), F.col("block").alias("_block")))
+    placed = (lines.join(F.broadcast(inside), (F.col("file") == F.col("_file"))
+                         & (F.col("block") == F.col("_block")), "left")
+              .select("value", "file", "block", F.col("_block").isNotNull().alias("inside")))
+
+    def cut(pieces: bool) -> DataFrame:
+        return placed.mapInArrow(lambda batches: _cut(batches, pieces),
+                                 "file string, block long, begins boolean, record string")
+
+    # Pieces in the order of the file; each that begins a record starts a new one.
+    place = ["block", "begins"]
+    number = F.sum(F.col("begins").cast("int")).over(Window.partitionBy("file").orderBy(*place))
+    crossing = (cut(True).withColumn("number", number).groupBy("file", "number")
+                .agg(F.array_sort(F.collect_list(F.struct(*place, "record"))).alias("pieces"))
+                .select(F.array_join("pieces.record", "\n").alias("record")))
+    return (cut(False).select("record").union(crossing)
+            .select(F.regexp_replace("record", "\r$", "").alias("record")).where("record != ''"))
+
+
+def _cut(batches: Iterator[pa.RecordBatch], pieces: bool) -> Iterator[pa.RecordBatch]:
+    """Records within one block from its lines, or the pieces of those that
+    reach beyond it: the lines before the first record that begins in a block,
+    and the lines of a last record without an end."""
+    schema = pa.schema([("file", pa.string()), ("block", pa.int64()),
+                        ("begins", pa.bool_()), ("record", pa.string())])
+
+    def rows(block: tuple, begins: bool, found: pa.Array) -> pa.RecordBatch:
+        n = len(found)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block[0]] * n, pa.string()), pa.array([block[1]] * n, pa.int64()),
+             pa.array([begins] * n, pa.bool_()), found.cast(pa.string())], schema=schema)
+
+    block, held, inside, header = None, [], False, False
+    for batch in batches:
+        names, starts = batch.column("file"), batch.column("block").to_numpy()
+        changes = np.flatnonzero(starts[1:] != starts[:-1]) + 1
+        changes = np.union1d(changes, np.flatnonzero(pc.not_equal(
+            names.slice(1), names.slice(0, max(0, len(names) - 1))).to_numpy(False)) + 1)
+        for a, b in zip([0, *changes.tolist()], [*changes.tolist(), len(starts)]):
+            if a == b:
+                continue
+            if block != (names[a].as_py(), int(starts[a])):
+                if held and pieces:
+                    yield rows(block, not inside, pa.array(["\n".join(held)]))
+                block, held = (names[a].as_py(), int(starts[a])), []
+                inside, header = batch.column("inside")[a].as_py(), starts[a] == 0
+            lines = batch.column("value").slice(a, b - a)
+            quotes = np.cumsum(pc.count_substring(lines, '"').to_numpy())
+            open_before = sum(line.count('"') for line in held) + inside
+            ends = np.flatnonzero((quotes + open_before) % 2 == 0) + 1
+            if not len(ends):
+                held += lines.to_pylist()
+                continue
+            first = "\n".join([*held, *lines.slice(0, ends[0]).to_pylist()])
+            if inside:
+                if pieces:
+                    yield rows(block, False, pa.array([first]))
+            elif not header and not pieces:
+                yield rows(block, True, pa.array([first]))
+            inside = header = False
+            held = lines.slice(ends[-1]).to_pylist()
+            if not pieces:
+                whole = pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()),
+                                                 lines.slice(ends[0], ends[-1] - ends[0]))
+                yield rows(block, True, pc.binary_join(whole, "\n"))
+    if held and pieces:
+        yield rows(block, not inside, pa.array(["\n".join(held)]))
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write headed UTF-8 CSV that ``read_csv`` reads back unchanged: fields
     with a delimiter, quote or line break are quoted with quotes doubled,
