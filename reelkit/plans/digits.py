@@ -113,10 +113,9 @@ def batch_inference(spark: SparkSession, root: str, seed: int = 0,
                     weights: str | None = None) -> DataFrame:
     """Ten logits per valid image from the convolutional classifier, with the
     predicted class. ``weights`` is the folder ``weights`` of a training job;
-    without it the weights are initialised from ``seed``."""
-    model = ConvNet(seed=seed)
-    if weights:
-        training.load_weights(spark, model, weights)
+    without it the classifier is trained first."""
+    weights = weights or _enough_training(spark, root, seed=seed).weights_path
+    model = training.load_weights(spark, ConvNet(seed=seed), weights)
     scored = _score_once(digit_images(spark, root), model, ("image_id",))
     return scored.select("image_id", "logits", scoring.argmax("logits").alias("prediction"))
 
@@ -129,7 +128,18 @@ def _fit(spark, root, model, shards, out=None, epochs=len(EPOCHS), batch_size=BA
                         batch_size=batch_size, lr=lr, momentum=0.9, shards=shards)
 
 
+def _enough_training(spark: SparkSession, root: str, out: str | None = None,
+                     epochs: int = len(EPOCHS), batch_size: int = BATCH, lr: float = 0.01,
+                     seed: int = 0) -> training.TrainingResult:
+    """The convolutional classifier after at least ``STEPS`` steps."""
+    return training.fit(_split(spark, root, "train"), None, ConvNet(seed=seed),
+                        out or scratch_dir(spark, "training"), epochs=epochs,
+                        batch_size=batch_size, lr=lr, least_steps=STEPS)
+
+
 def train_linear_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The log of a linear classifier's training. Its weights are below ``out``, in the
+    folder that the metadata of column ``epoch`` name."""
     return _fit(spark, root, LinearModel.zeros(), 1, out).log_frame(spark)
 
 
@@ -144,9 +154,7 @@ def digit_scoring_job(spark: SparkSession, root: str, out: str | None = None,
                       lr: float = 0.01) -> DataFrame:
     """Train the convolutional classifier for at least ``STEPS`` steps and score
     every valid test image with the weights read back from below ``out``."""
-    trained = training.fit(_split(spark, root, "train"), None, ConvNet(seed=0),
-                           out or scratch_dir(spark, "training"), epochs=epochs,
-                           batch_size=batch_size, lr=lr, least_steps=STEPS)
+    trained = _enough_training(spark, root, out, epochs, batch_size, lr)
     model = training.load_weights(spark, ConvNet(seed=0), trained.weights_path)
     test = digit_images(spark, root).where(F.col("split") == "test")
     return _score_once(test, model, ("image_id", "label")).withColumn(

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from helpers import assert_same, duck
+from helpers import assert_same, data_dir, duck
 
 from reelkit.models.cnn import ConvNet
 from reelkit.models.linear import LinearModel
@@ -199,13 +199,32 @@ def test_scoring_moves_no_pixels(spark, odd, capsys):
         assert moved and not any("pixels" in columns for columns in moved)
 
 
-def test_saved_weights_score_test_images(spark, sf001, tmp_path):
-    scored = digits.digit_scoring_job(spark, sf001, str(tmp_path / "out"))
+def test_saved_weights_score_test_images(spark, tmp_path):
+    folder = data_dir("sf0.1")
+    scored = digits.digit_scoring_job(spark, folder, str(tmp_path / "out"))
     first, again = scored.collect(), digits.batch_inference(
-        spark, sf001, weights=str(tmp_path / "out" / "weights")).collect()
+        spark, folder, weights=str(tmp_path / "out" / "weights")).collect()
     logits = {r.image_id: r.logits for r in again}
-    assert first and all(np.allclose(r.logits, logits[r.image_id]) for r in first)
-    assert np.mean([r.prediction == r.label for r in first]) > 0.5
+    # The model computes in single precision, whose last digits change with the batch.
+    assert all(np.allclose(r.logits, logits[r.image_id], rtol=1e-4, atol=1e-4) for r in first)
+    assert np.mean([r.prediction == r.label for r in first]) >= 0.9
+
+
+def test_tasks_that_share_batches_make_the_steps_of_one(spark, tmp_path):
+    df = _separable(spark, n=60)
+    one, three = [training.fit(df, None, LinearModel.zeros(features=64), str(tmp_path / str(n)),
+                               epochs=1, batch_size=29, tasks=n) for n in (1, 3)]
+    # 60 rows: the last batch has two, so one of the tasks has none of it.
+    assert np.allclose(one.model.weights, three.model.weights)
+    assert one.epochs[0][1] == pytest.approx(three.epochs[0][1])
+
+
+def test_log_names_the_trained_weights(spark, tmp_path):
+    result = training.fit(_separable(spark, n=60), None, LinearModel.zeros(features=64),
+                          str(tmp_path), epochs=1)
+    folder = result.log_frame(spark).schema["epoch"].metadata["weights"]
+    again = training.load_weights(spark, LinearModel.zeros(features=64), folder)
+    assert np.array_equal(again.weights, result.model.weights)
 
 
 def test_batch_inference_scores_every_valid_image(spark, odd):

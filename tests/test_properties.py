@@ -76,14 +76,12 @@ def test_distributed_numbering_equals_window_numbering(spark, rows, parts):
     assert sorted(r.i for r in got) == list(range(len(rows)))
 
 
-def test_large_k_top_per_group_uses_distributed_numbering(spark):
+def test_deep_ranks_are_numbered_in_many_tasks(spark):
     rows = [("hot" if i % 4 else "cold", i % 7, i) for i in range(200)]
     df = spark.createDataFrame(rows, "g string, s int, i long").repartition(5)
     order = [F.desc("s"), F.asc("i")]
-    got = ranking.top_per_group(df, ["g"], order, 2000, "r").collect()
+    got = ranking.rank_within(df, ["g"], order, "r").where("r <= 120")
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-    assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in want.collect())
-    plan = ranking.top_per_group(df, ["g"], order, 2000, "r")._jdf.queryExecution() \
-        .sparkPlan().toString()
-    # No row_number window over whole groups: the numbering is distributed.
-    assert "row_number()" not in plan
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.where("r <= 120").collect()))
+    # No window numbers whole groups.
+    assert "row_number()" not in got._jdf.queryExecution().sparkPlan().toString()
