@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from reelkit.functions.columns import is_missing, percent, trim_spaces
 from reelkit.functions.columns import split_tags as split_tags_expr
-from reelkit.operators import cleaning, profiling, ranking, summaries, tags
+from reelkit.operators import cleaning, profiling, ranking, similar, summaries, tags
 from reelkit.sources.tables import MOVIE_SCHEMA, read_table
 
 MOVIE_COLUMNS = [f.name for f in MOVIE_SCHEMA.fields]
+#: Letter pairs that stand for a plot summary.
+SUMMARY_PAIRS = 10
 
 
 def _best_first():
@@ -313,3 +315,36 @@ def weighted_top250(spark: SparkSession, root: str) -> DataFrame:
     best = films.withColumn("weighted_score", score).orderBy(*order).limit(250)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "movie_id",
                        "title", "year", "rating_score", "rating_count", "weighted_score")
+
+
+def film_features(films: DataFrame) -> DataFrame:
+    """(id, feature) for every film of ``films``: its genres, countries and
+    directors, and the ``SUMMARY_PAIRS`` rarest pairs of neighbouring letters in
+    its summary among those that 2 to ``similar.RARE`` films have. Pairs work for
+    text with and without spaces. Versions of a film count as one film."""
+    def tagged(column: str) -> DataFrame:
+        pieces = films.select("movie_id", F.explode(F.split(column, "/")).alias("tag"))
+        return (pieces.withColumn("tag", F.regexp_replace("tag", r"^[\s\u00A0]+|[\s\u00A0]+$", ""))
+                .where(~F.col("tag").isin("", cleaning.PLACEHOLDER))
+                .select(F.col("movie_id").alias("id"),
+                        F.concat(F.lit(f"{column} "), "tag").alias("feature")))
+
+    letters = F.regexp_extract_all("summary", F.lit("(?s)."), F.lit(0))
+    pairs = (films.select("movie_id", letters.alias("c")).select("movie_id", F.explode(
+                 F.array_distinct(F.zip_with("c", F.slice("c", F.lit(2), F.size("c")),
+                                             lambda a, b: F.concat(a, b)))).alias("pair"))
+             .where(F.col("pair").rlike(r"^\p{L}{2}$")).distinct())
+    rare = (pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n").between(2, similar.RARE)))
+    told = ranking.top_per_group(pairs.join(rare, "pair"), ["movie_id"],
+                                 [F.asc("n"), F.asc("pair")], SUMMARY_PAIRS)
+    return (tagged("genres").union(tagged("countries")).union(tagged("directors"))
+            .union(told.select("movie_id", F.concat(F.lit("summary "), "pair"))))
+
+
+def similar_films(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` films that resemble each film of the cleaned catalogue most in
+    genres, countries, directors and plot summary, with their similarity."""
+    features = film_features(cleaned_movies(spark, root))
+    return similar.most_similar(features, k).select(
+        F.col("id").alias("movie_id"), "rank", F.col("other").alias("similar_id"), "similarity")

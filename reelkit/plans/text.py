@@ -7,8 +7,10 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelkit.operators import words
+from reelkit.operators import mentions, words
+from reelkit.plans.movies import cleaned_movies
 from reelkit.session import scratch_dir
 from reelkit.sources.tables import read_table
 from reelkit.sources.text import read_lines
@@ -54,6 +56,16 @@ def text_index_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.parquet(path)
 
 
+def film_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue titles of at least four characters that occur in the corpus: how
+    many films have the title, and how many lines and files mention it."""
+    titles = (cleaned_movies(spark, root).select("movie_id", F.trim("title").alias("title"))
+              .where(F.length("title") >= 4))
+    films = titles.groupBy("title").agg(F.count_distinct("movie_id").alias("films"))
+    found = mentions.mentions(text_lines(spark, root), titles, "title")
+    return found.join(films, "title").select("title", "films", "lines", "files")
+
+
 def top_words_in_folder(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The word-count job over a folder of text files, read line by line."""
     return words.top_words(read_lines(spark, folder), n)

@@ -2,6 +2,8 @@
 ``text_lines``. Tokens are split on the same whitespace set as
 ``reelkit.functions.columns.WHITESPACE_RUN`` (RE2 syntax here)."""
 
+from reelkit.plans.movies_sql import CLEANED
+
 WHITESPACE = (r"[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
               r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+")
 
@@ -38,3 +40,12 @@ SELECT word, path, n, first_line,
        n * ln((SELECT count(DISTINCT path) FROM text_lines)::DOUBLE
               / count(*) OVER (PARTITION BY word)) AS weight
 FROM found"""
+
+FILM_MENTIONS = f"""
+WITH {CLEANED.strip()},
+trimmed AS (SELECT movie_id, trim(title, ' ') AS title FROM cleaned),
+titles AS (SELECT title, count(DISTINCT movie_id) AS films FROM trimmed
+           WHERE length(title) >= 4 GROUP BY title),
+lines AS (SELECT DISTINCT path, line_no, value FROM text_lines)
+SELECT title, films, count(*) AS lines, count(DISTINCT path) AS files
+FROM titles JOIN lines ON contains(value, title) GROUP BY title, films"""

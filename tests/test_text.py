@@ -8,7 +8,7 @@ from helpers import assert_same, duck
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelkit.operators import words
+from reelkit.operators import mentions, words
 from reelkit.plans import text, text_sql
 
 CASES = [
@@ -17,6 +17,7 @@ CASES = [
     ("word_count_job", text.word_count_job, text_sql.WORD_COUNT_JOB, True),
     ("top_words_per_file", text.top_words_per_file, text_sql.TOP_WORDS_PER_FILE, False),
     ("text_index", text.text_index_job, text_sql.TEXT_INDEX, False),
+    ("film_mentions", text.film_mentions, text_sql.FILM_MENTIONS, False),
 ]
 
 
@@ -93,3 +94,16 @@ def test_tokens_equal_python_split(spark, lines):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_no long, value string")
     got = {r.line_no: list(r.tokens) for r in words.tokenize(df, keep=("line_no",)).collect()}
     assert got == {i: x.split() for i, x in enumerate(lines)}
+
+
+def test_mentions_in_every_shard(spark):
+    phrases = ["abab", "bab", "abab c", "a b", "漢字", "x", None, ""]
+    lines = [("f", 1, "ababab c"), ("f", 1, "ababab c"), ("f", 2, "a  b"), ("g", 1, "漢字漢字x"),
+             ("g", 2, ""), ("h", 1, None), ("h", 2, "xab")]
+    table = spark.createDataFrame(lines, "path string, line_no long, value string")
+    wanted = spark.createDataFrame([(p,) for p in phrases * 2], "title string")
+    plain = {(p, len(at), len({f for f, _ in at})) for p in phrases if p
+             for at in [{(f, n) for f, n, v in lines if p in (v or "")}] if at}
+    for size in (5, 1000):
+        assert set(mentions.mentions(table, wanted, "title", size).collect()) == plain
+    assert not mentions.mentions(table, wanted.limit(0), "title").collect()
