@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from reelkit.llm.spans import match_spans
 
 FOUND = "array<struct<kind:string,start:int,end:int>>"
+#: In the ledger every span carries the stamp of the rule version that found it.
+STAMPED = "array<struct<stamp:string,kind:string,start:int,end:int>>"
 
 
 class Rule(NamedTuple):
@@ -58,9 +60,10 @@ def _findings(text: Column, scanned: Column, rules: Sequence[Rule]) -> Column:
     def run(rule: Rule) -> Column:
         spans = F.transform(
             match_spans(text, rule.pattern, rule.value_group, rule.min_chars),
-            lambda s: F.struct(F.lit(rule.kind).alias("kind"), s["start"], s["end"]))
+            lambda s: F.struct(F.lit(rule.stamp).alias("stamp"), F.lit(rule.kind).alias("kind"),
+                               s["start"], s["end"]))
         wanted = ~F.array_contains(scanned, rule.stamp) & text.rlike(rule.gate)
-        return F.when(wanted, spans.cast(FOUND)).otherwise(F.array().cast(FOUND))
+        return F.when(wanted, spans.cast(STAMPED)).otherwise(F.array().cast(STAMPED))
     return F.concat(*[run(rule) for rule in rules])
 
 
@@ -77,7 +80,7 @@ def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
 def scan(versions: DataFrame, ledger: str, key: str, text: str,
          rules: Sequence[Rule] = RULES) -> DataFrame:
     """(key, blob, found) for every row of ``versions``; ``found`` lists the
-    spans of the given rules by start, then by the order of ``rules``.
+    spans of the given rule versions by start, then by the order of ``rules``.
 
     A null text counts as empty. Rows with equal texts, or repeated rows, get
     equal findings. An empty table gives an empty result. Other columns are
@@ -106,7 +109,7 @@ def scan(versions: DataFrame, ledger: str, key: str, text: str,
 
     order = F.create_map(*[x for i, rule in enumerate(rules)
                            for x in (F.lit(rule.kind), F.lit(i))])
-    asked = F.filter("found", lambda s: order[s["kind"]].isNotNull())
+    asked = F.filter("found", lambda s: F.array_contains(stamps, s["stamp"]))
     ranked = F.array_sort(F.transform(asked, lambda s: F.struct(
         s["start"].alias("start"), order[s["kind"]].alias("rank"),
         s["end"].alias("end"), s["kind"].alias("kind"))))

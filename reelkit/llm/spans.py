@@ -14,6 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start:int,end:int>>"
+#: Matches whose spans are built at once. Adding to an array copies it, so a text
+#: with very many matches gets one array for each portion.
+PORTION = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,7 +35,7 @@ def match_spans(text: Column, pattern: Column | str, value_group: int = 0,
         F.split(text, pattern, -1),
         F.regexp_extract_all(text, pattern, F.lit(0)),
         F.regexp_extract_all(text, pattern, F.lit(value_group)))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    no_spans, no_portions = F.array().cast(SPANS), F.array().cast(f"array<{SPANS}>")
 
     def step(done: Column, piece: Column) -> Column:
         start = done["at"] + F.length(piece["0"])
@@ -43,7 +46,19 @@ def match_spans(text: Column, pattern: Column | str, value_group: int = 0,
             F.when(F.length(piece["2"]) >= min_chars, F.concat(done["spans"], F.array(span)))
              .otherwise(done["spans"]).alias("spans"))
 
-    return F.aggregate(pieces, nothing, step, lambda done: done["spans"])
+    def portion(done: Column, some: Column) -> Column:
+        begin = F.struct(done["at"].alias("at"), no_spans.alias("spans"))
+        return F.aggregate(some, begin, step, lambda made: F.struct(
+            made["at"].alias("at"),
+            F.concat(done["portions"], F.array(made["spans"])).alias("portions")))
+
+    def built(every: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(every), F.lit(PORTION))
+        return F.aggregate(F.transform(starts, lambda i: F.slice(every, i, PORTION)),
+                           F.struct(F.lit(0).alias("at"), no_portions.alias("portions")),
+                           portion, lambda done: F.flatten(done["portions"]))
+
+    return F.when(text.isNotNull(), let(pieces, built))
 
 
 def listed(spans: Column) -> Column:

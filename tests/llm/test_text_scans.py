@@ -9,6 +9,7 @@ from helpers import data_dir
 from pyspark.sql import functions as F
 
 from reelkit.llm import licenses, mixing, personal_data, queries, secrets
+from reelkit.llm.spans import match_spans
 from reelkit.session import scratch_dir
 
 
@@ -246,3 +247,22 @@ def test_mix_of_odd_rows(odd_docs, no_docs):
     total = mixed.groupBy("source").agg(F.first("target").alias("t"), F.first("source_size")).agg(
         F.sum("t"), F.sum("first(source_size)")).first()
     assert total[0] == pytest.approx(total[1])
+
+
+def test_a_new_rule_version_returns_its_own_spans_only(spark, tmp_path):
+    # Made-up tokens.
+    docs = spark.createDataFrame([(1, "tok_abc and tok_12"), (2, None)], "doc_id int, text string")
+    first, second = (secrets.Rule("token", n, "tok_", f"tok_[{c}]+", 0, 0)
+                     for n, c in ((1, "a-z"), (2, "0-9")))
+    for rule, places in ((first, [(0, 7)]), (second, [(12, 18)]), (first, [(0, 7)])):
+        found = secrets.scan(docs, str(tmp_path / "ledger"), "doc_id", "text", [rule])
+        assert {r["doc_id"]: [(s["start"], s["end"]) for s in r["found"]]
+                for r in found.collect()} == {1: places, 2: []}
+
+
+def test_very_many_matches_in_one_text(spark):
+    n = 200_000
+    spans = spark.createDataFrame([("ab " * n,), (None,), ("",)], "text string").select(
+        match_spans(F.col("text"), "b", 0, 1).alias("s")).collect()
+    assert [(s["start"], s["end"]) for s in spans[0]["s"]] == [(3 * i + 1, 3 * i + 2) for i in range(n)]
+    assert (spans[1]["s"], spans[2]["s"]) == (None, [])
