@@ -13,10 +13,19 @@ from __future__ import annotations
 from bisect import insort
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkit.operators.ranking import rank_within
+from reelkit.session import scratch_dir
+
+#: Runs of a configuration whose running medians one task finds, about.
+BLOCK = 1 << 16
+#: Tasks among which the times around a median are dealt.
+SHARES = 16
 CONFIG = ("workload", "method", "workers")
 BASELINE_METHOD = "Pandas"
 CLUSTER_METHOD = "PySpark"
@@ -205,46 +214,112 @@ def published_timings(log: DataFrame, baseline: str = BASELINE_METHOD,
                      quotient("(bs * n)", "(s * bn)")))))
 
 
-def regressions(log: DataFrame, factor: float = 1.5) -> DataFrame:
+def regressions(log: DataFrame, factor: float = 1.5, size: int = BLOCK) -> DataFrame:
     """Runs that took over ``factor`` times the median of their configuration's
     earlier runs, with the number and median of those.
 
     Runs started at the same instant are not earlier than each other; runs
-    without a start are left out. Each task streams its configurations in the
-    order of time and keeps only the sorted times of the current one.
+    without a start are left out. Each configuration is cut into blocks of about
+    ``size`` runs in the order of time. Within a block the median moves by no
+    more places than the block has runs, so of all runs before it, only the times
+    around their median are sent to it (``_windows``).
     """
-    config = ["workload", "method", "executor_instances"]
     usable = distinct_runs(log).where(
         F.col("time_seconds").isNotNull() & ~F.isnan("time_seconds")
         & F.col("executor_instances").isNotNull() & F.col("started_at").isNotNull())
+    config = ["workload", "method", "executor_instances"]
+    runs = usable.select(F.struct(*config).alias("config"), "run_id", "started_at", "time_seconds")
+    runs = rank_within(runs, ["config"], [F.asc("started_at")], "at")
+    runs = rank_within(runs, ["config"], [F.asc("time_seconds")], "place")
+    instants = (runs.groupBy(F.col("config").alias("_config"), F.col("started_at").alias("_start"))
+                .agg((F.min("at") - 1).cast("long").alias("earlier")))
+    path = scratch_dir(log.sparkSession, "placed-runs")
+    (runs.join(instants, (F.col("config") == F.col("_config")) & (F.col("started_at") == F.col("_start")))
+     .select("config", "run_id", "started_at", "time_seconds", "earlier",
+             F.expr(f"earlier div {size}").alias("block"),
+             F.expr(f"(place - 1) div {size}").alias("bucket")).write.parquet(path))
+    placed = log.sparkSession.read.parquet(path)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, instant, times, waiting = None, None, [], []
+        current, instant, below, times, waiting = None, None, 0, [], []
         for batch in batches:
-            earlier, medians, slow = [], [], []
-            starts = batch.column("started_at").cast(pa.int64())
-            for *own, start, seconds in zip(*(batch.column(c).to_pylist() for c in config),
-                                            starts.to_pylist(),
-                                            batch.column("time_seconds").to_pylist()):
-                if own != current:
-                    current, times, waiting = own, [], []
-                elif start != instant:
+            medians = []
+            starts = batch.column("started_at").cast(pa.int64()).to_pylist()
+            for own, block, start, seconds, earlier in zip(
+                    *(batch.column(c).to_pylist() for c in ("config", "block")), starts,
+                    *(batch.column(c).to_pylist() for c in ("time_seconds", "earlier"))):
+                if (own, block) != current:
+                    current, below, times, waiting = (own, block), 0, [], []
+                if start is None:
+                    below = earlier
+                    times.append(seconds)
+                    medians.append(None)
+                    continue
+                if start != instant:
                     for t in waiting:
                         insort(times, t)
                     waiting = []
-                instant, n = start, len(times)
-                median = (times[(n - 1) // 2] + times[n // 2]) / 2 if n else None
-                waiting.append(seconds)
-                earlier.append(n)
-                medians.append(median)
-                slow.append(n > 0 and seconds > factor * median)
-            whole = pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(earlier, pa.int64()), pa.array(medians, pa.float64())],
-                [*batch.schema.names, "earlier_runs", "median_earlier"])
-            yield whole.filter(pa.array(slow, pa.bool_()))
-
-    return (usable.select("run_id", *config, "started_at", "time_seconds")
-            .repartition(*config).sortWithinPartitions(*config, "started_at")
-            .mapInArrow(compare, "run_id long, workload string, method string, "
-                        "executor_instances string, started_at timestamp, time_seconds double, "
-                        "earlier_runs long, median_earlier double"))
+                instant = start
+                medians.append((times[(earlier - 1) // 2 - below] + times[earlier // 2 - below]) / 2
+                               if earlier else None)
+                # After an instant with this many runs its block ends.
+                if len(waiting) < size:
+                    waiting.append(seconds)
+            found = batch.append_column("median_earlier", pa.array(medians, pa.float64()))
+            limit = pc.multiply(found.column("median_earlier"), factor)
+            yield (found.filter(pc.greater(found.column("time_seconds"), limit))
+                   .select(["config", "run_id", "started_at", "time_seconds", "earlier",
+                            "median_earlier"]))
+
+    kind = placed.schema["config"].dataType.simpleString()
+    order = ["config", "block"]
+    slow = (placed.drop("bucket").unionByName(_windows(placed, size), allowMissingColumns=True)
+            .repartition(*order)
+            .sortWithinPartitions(*order, F.asc_nulls_first("started_at"), "time_seconds")
+            .mapInArrow(compare, f"config {kind}, run_id long, started_at timestamp, "
+                        "time_seconds double, earlier long, median_earlier double"))
+    return slow.select("run_id", "config.*", "started_at", "time_seconds",
+                       F.col("earlier").alias("earlier_runs"), "median_earlier")
+
+
+def _windows(placed: DataFrame, size: int) -> DataFrame:
+    """(config, block, time_seconds, earlier): for each block but a
+    configuration's first, the times of all runs before it that its medians can
+    fall on; ``earlier`` is how many shorter ones were left out.
+
+    Times are in buckets of ``size`` places in the order of time taken. How many runs of
+    each block are in each bucket tells which few buckets hold a block's medians.
+    """
+    counts = placed.groupBy("config", "block", "bucket").agg(F.count(F.lit(1)).alias("n"))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        config, block, held = None, None, np.zeros(0, np.int64)
+        for batch in batches:
+            made = []
+            for row in batch.to_pylist():
+                if row["config"] != config:
+                    config, block, held = row["config"], row["block"], np.zeros(0, np.int64)
+                elif row["block"] != block:
+                    block, upto, total = row["block"], np.cumsum(held), int(held.sum())
+                    ends = [max(0, (total - size) // 2 - 1), min(total - 1, (total + size) // 2 + 1)]
+                    first, last = np.searchsorted(upto, ends, side="right").tolist()
+                    below = int(upto[first] - held[first])
+                    made += [{"_config": config, "to": block, "_bucket": b, "below": below}
+                             for b in range(first, last + 1)]
+                if row["bucket"] >= len(held):
+                    held = np.pad(held, (0, row["bucket"] + 1 + len(held)))
+                held[row["bucket"]] += row["n"]
+            yield pa.RecordBatch.from_pylist(made, pa.schema([
+                ("_config", batch.schema.field("config").type), ("to", pa.int64()),
+                ("_bucket", pa.int64()), ("below", pa.int64())]))
+
+    kind = placed.schema["config"].dataType.simpleString()
+    wanted = (counts.repartition("config").sortWithinPartitions("config", "block")
+              .mapInArrow(choose, f"_config {kind}, to long, _bucket long, below long"))
+    # Most blocks want the same few buckets, so each bucket is dealt to several tasks.
+    wanted = wanted.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return (placed.withColumn("share", F.pmod(F.xxhash64("run_id"), F.lit(SHARES)))
+            .join(wanted, (F.col("config") == F.col("_config")) & (F.col("bucket") == F.col("_bucket"))
+                  & (F.col("share") == F.col("_share")) & (F.col("block") < F.col("to")))
+            .select("config", F.col("to").alias("block"), "time_seconds",
+                    F.col("below").alias("earlier")))

@@ -1,5 +1,8 @@
 """Run-log queries against reference SQL, plus hand-worked speedup cases."""
 
+import random
+import statistics
+
 import pytest
 from helpers import assert_same, duck
 from pyspark.sql import functions as F
@@ -159,3 +162,22 @@ def test_zero_executors_give_no_fraction(spark):
     row = spark.range(1).select(
         runs.speedup_fraction(F.lit(2.0), F.lit(0)), runs.amdahl_speedup(F.lit(0.5), F.lit(0)))
     assert tuple(row.first()) == (None, None)
+
+
+@pytest.mark.parametrize("size", [1, 4, 30, 1000])
+def test_running_medians_do_not_depend_on_the_blocks(spark, size):
+    # Made-up runs: one configuration holds most, many start at one instant, and times repeat.
+    rng = random.Random(size)
+    rows = [(i, "hot" if i % 5 else None, "m", "2", 600 if i % 3 == 0 else rng.randrange(1200),
+             float(rng.choice([rng.randrange(40), 7, 7, 90])), ) for i in range(400)]
+    log = spark.createDataFrame(rows, "run_id long, workload string, method string, "
+                                "executor_instances string, s long, time_seconds double")
+    log = log.withColumn("started_at", F.timestamp_seconds("s")).drop("s")
+    want = {}
+    for run, workload, _, _, start, seconds in rows:
+        earlier = [t for _, w, _, _, s, t in rows if w == workload and s < start]
+        if earlier and seconds > 1.5 * statistics.median(earlier):
+            want[run] = (len(earlier), statistics.median(earlier))
+    got = runs.regressions(log, size=size).collect()
+    assert len(got) == len(want)
+    assert {r["run_id"]: (r["earlier_runs"], r["median_earlier"]) for r in got} == want
