@@ -6,16 +6,21 @@ have none that settles it. For these, candidate spans are voted on by
 labelers: regular expressions, lists of names, and the words around. How
 reliable each labeler is follows from how the votes on all candidates of the
 corpus agree, by expectation-maximisation. The resulting probabilities then
-train a logistic classifier on votes and traits, which decides the spans.
+train the classifier that decides the spans. It has two logistic parts: one on
+votes and traits, and one on the words of a span and the words beside it, which
+decides where no labeler has a vote. So it finds names that no list holds, if
+the corpus mentions them the way it mentions others.
 
 Votes and traits take few values, so the corpus is summed up as a small table
-of how often each combination occurs.
+of how often each combination occurs, with some examples of each.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -67,9 +72,23 @@ PERSON_CUE = re.compile(rf"(?:\b(?:{_CUES})\b\.?[:,]?\s*)$", re.IGNORECASE)
 IDENTITY_CUE = re.compile(r"(?:ssn|social security|identity|tax id|passport)\D{0,20}$",
                           re.IGNORECASE)
 
+#: Examples of each combination of votes and traits that the words are learned from, at most.
+EXAMPLES = 1000
+#: Weights that hashed words and parts of words share.
+BUCKETS = 1 << 15
+#: Log-odds from which words alone make a span personal.
+SURE = 1.0
+
 Span = tuple[str, int, int]
 
 
+@dataclass(frozen=True)
+class Model:
+    """Weights of votes and traits, and of hashed words."""
+    votes: np.ndarray
+    words: np.ndarray
+
+
 def _emails(text: str) -> Iterator[Span]:
     done, at = 0, text.find("@")
     while at >= 0:
@@ -124,21 +143,40 @@ def candidates(text: str) -> Iterator[tuple[Span, tuple[int, ...]]]:
         yield ("identity", *m.span()), (1 if valid else -1, 0, cue, 1, int(begins))
 
 
+def clues(text: str, start: int, end: int) -> list[int]:
+    """Hashed words of a span: its first and last word, their beginnings and
+    endings, after the words right before and behind it on the same line. A missing
+    word is 0, whose weight stays 0."""
+    words = text[start:end].split(" ")
+    before = re.split(r"\s", text[max(0, start - 24):start].rstrip(" "))[-1]
+    after = re.split(r"\s", text[end:end + 24].lstrip(" "))[0]
+    said = [before and f"<{before.lower()}", after and f">{after.lower()}"]
+    for place, word in ((0, words[0]), (1, words[-1])):
+        said += [f"{place}{word}", f"{place}^{word[:2]}", f"{place}{word[-2:]}$", f"{place}{word[-3:]}$"]
+    return [1 + zlib.crc32(part.encode()) % (BUCKETS - 1) if part else 0 for part in said]
+
+
+def _by_words(seen: list[int], words: np.ndarray) -> bool:
+    """Whether ``clues`` speak for a person: all of them, and those beside the span alone."""
+    return words[seen].sum() > SURE and words[seen[:2]].sum() > SURE / 2
+
+
 def reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """How likely the candidates of each row of ``votes`` are personal.
 
     Expectation-maximisation over two hidden classes. Each labeler's votes
-    are independent given the class. It starts from the belief, worth
-    a hundredth of the candidates and never less than ten of them, that a
-    labeler votes for a personal span in most cases and rarely for others;
-    that keeps the classes from trading places."""
+    are independent given the class, and having no vote says nothing. It starts
+    from the belief, worth a hundredth of the candidates and never less than ten
+    of them, that a labeler votes for a personal span in most cases and rarely
+    for others; that keeps the classes from trading places."""
     worth = max(10.0, counts.sum() / 100)
     believed = worth * np.array([[0.50, 0.45, 0.05], [0.05, 0.35, 0.60]])
     chance = (believed / believed.sum(1, keepdims=True))[None].repeat(votes.shape[1], 0)
     share = 0.05
     for _ in range(rounds):
         logs = np.log([1 - share, share]) + sum(
-            np.log(chance[j][:, votes[:, j] + 1]).T for j in range(votes.shape[1]))
+            np.where(votes[:, [j]] != 0, np.log(chance[j][:, votes[:, j] + 1]).T, 0.0)
+            for j in range(votes.shape[1]))
         personal = 1 / (1 + np.exp(np.clip(logs[:, 0] - logs[:, 1], -500, 500)))
         weight = np.stack([counts * (1 - personal), counts * personal])
         share = (weight[1].sum() + 0.05 * worth) / (counts.sum() + worth)
@@ -167,32 +205,78 @@ def fit(patterns: np.ndarray, counts: np.ndarray, steps: int = 500) -> np.ndarra
     return weights
 
 
-def train(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Classifier weights from the candidates in all texts of ``docs``."""
-    @F.arrow_udf("array<array<int>>")
-    def voted(texts: pa.Array) -> pa.Array:
-        return pa.array([[votes for _, votes in candidates(t.as_py() or "")] for t in texts],
-                        pa.list_(pa.list_(pa.int32())))
+def fit_words(examples: np.ndarray, target: np.ndarray, steps: int = 500) -> np.ndarray:
+    """Weights of the hashed words in ``examples``, one row of ``clues`` each, for
+    the probabilities ``target``. Personal and other examples weigh the same in
+    total, and what was never seen speaks for neither. Each example is learned from
+    twice, once without the span itself, so that the words beside it count for new names."""
+    weights = np.zeros(BUCKETS)
+    if not (target > 0.5).any():
+        return weights
+    beside = examples.copy()
+    beside[:, 2:] = 0
+    examples, target = np.vstack([examples, beside]), np.tile(target, 2)
+    share = target / target.sum() + (1 - target) / max((1 - target).sum(), 1.0)
+    for _ in range(steps):
+        gap = share * (1 / (1 + np.exp(-weights[examples].sum(1))) - target)
+        weights -= np.bincount(examples.ravel(), gap.repeat(examples.shape[1]), BUCKETS)
+        weights *= 1 - 1e-4
+        weights[0] = 0
+    return weights
 
-    table = (docs.select(F.explode(voted(F.col(text))).alias("pattern"))
-             .groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).orderBy("pattern").collect())
-    patterns = np.array([r["pattern"] for r in table], np.int64).reshape(-1, 5)
-    return fit(patterns, np.array([r["n"] for r in table], float))
 
+def train(docs: DataFrame, text: str = "text") -> Model:
+    """A classifier from the candidates in all texts of ``docs``. Of each
+    combination of votes and traits, up to ``EXAMPLES`` spans teach it words;
+    spans without any vote teach nothing."""
+    kind = pa.struct([("pattern", pa.list_(pa.int32())), ("clues", pa.list_(pa.int32()))])
 
-def find(text: Column, weights: np.ndarray) -> Column:
+    def described(text: str) -> list[dict]:
+        return [{"pattern": votes, "clues": clues(text, start, end)
+                 if kind == "name" and any(votes[:3]) else []}
+                for (kind, start, end), votes in candidates(text)]
+
+    @F.arrow_udf("array<struct<pattern:array<int>,clues:array<int>>>")
+    def voted(texts: pa.Array) -> pa.Array:
+        return pa.array([described(t.as_py() or "") for t in texts], pa.list_(kind))
+
+    table = (docs.select(F.inline(voted(F.col(text))))
+             .groupBy("pattern", F.pmod(F.xxhash64("clues"), F.lit(EXAMPLES)).alias("slot"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min("clues").alias("clues"))
+             .orderBy("pattern", "slot").collect())
+    rows = np.array([r["pattern"] for r in table], np.int64).reshape(-1, 5)
+    patterns, which = np.unique(rows, axis=0, return_inverse=True)
+    counts = np.bincount(which.ravel(), [r["n"] for r in table], len(patterns))
+    votes = fit(patterns, counts)
+    examples = [r["clues"] for r in table if r["clues"]]
+    if not examples:
+        return Model(votes, np.zeros(BUCKETS))
+    likely = reliabilities(patterns[:, :3], counts)[which.ravel()]
+    return Model(votes, fit_words(
+        np.array(examples), likely[[bool(r["clues"]) for r in table]]))
+
+
+def find(text: Column, model: Model) -> Column:
     """Personal data in a text as (kind, start, end), by kind in the order of
-    ``KINDS``, then by start, in code points. A candidate is reported if a
-    labeler votes for it and the classifier gives it over one half. A null or
-    empty text has none. Spans of different kinds may overlap."""
+    ``KINDS``, then by start, in code points. A candidate that a labeler votes for is
+    reported if votes and traits give it over one half; one without any vote, if
+    its words and those beside it speak clearly for a person (``SURE``); one with
+    votes against it only, never. A null or empty text has none. Spans of different kinds may overlap."""
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
+    taught = bool(model.words.any())
+
     def spans(text: str | None) -> list[dict]:
         if not text:
             return []
         found = formatted(text)
         for span, votes in candidates(text):
-            if max(votes[:3]) > 0 and (_features(np.array([votes])) @ weights)[0] > 0:
+            if max(votes[:3]) > 0:
+                personal = (_features(np.array([votes])) @ model.votes)[0] > 0
+            else:
+                personal = (taught and not any(votes[:3])
+                            and _by_words(clues(text, *span[1:]), model.words))
+            if personal:
                 found.append(span)
         return [dict(zip(("kind", "start", "end"), s)) for s in found]
 
@@ -220,14 +304,14 @@ def redact(text: Column, spans: Column) -> Column:
             done["text"], F.substring(text, done["at"] + 1, F.length(text)))))
 
 
-def redacted(docs: DataFrame, weights: np.ndarray, text: str = "text",
+def redacted(docs: DataFrame, model: Model, text: str = "text",
              length: str = "n_chars") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind, and ``length``
     set to the new number of characters where a text changed. Other columns
     stay as they are, whatever their names."""
     names = docs.columns
     own = {name: F.col(f"`{i}`") for i, name in enumerate(names)}
-    plain = docs.toDF(*map(str, range(len(names)))).withColumn("_found", find(own[text], weights))
+    plain = docs.toDF(*map(str, range(len(names)))).withColumn("_found", find(own[text], model))
     changed = plain.withColumn("_text", F.when(
         F.size("_found") > 0, redact(own[text], F.col("_found"))))
     new = own | {text: F.coalesce("_text", own[text]),

@@ -142,6 +142,29 @@ def test_names_of_four_languages(spark):
         assert [r["text"][s["start"]:s["end"]] for s in r["s"]] == [r["name"]] * bool(r["name"])
 
 
+def test_names_without_list_or_cue_are_found_by_words(spark):
+    # Made-up people and things; the labelers know the former's given names, and some cues.
+    said = ["{} said that it works.", "We met {} in the morning.", "the report by {} was late",
+            "a letter from {} arrived", "thanks to {} for the help", "please contact {} about it"]
+    other = ["we deployed {} on the server", "the {} project is open", "install {} before you start",
+             "a page about {} in the manual", "with {} you can edit files", "the city of {} is large"]
+    people = [f"{a} {b}" for a in sorted(personal_data.GIVEN)[::4]
+              for b in ("Okonda", "Velmer", "Haddad", "Novak")]
+    things = [f"{a} {b}" for a in ("New", "General", "Public", "North", "Saint", "United")
+              for b in ("Garden", "Harbour", "Editor", "Server", "Station", "Library", "Engine")]
+    known = [text.format(name) for text in said for name in people]
+    known += [text.format(name) for text in other for name in things]
+    model = personal_data.train(spark.createDataFrame([(t,) for t in known], "text string"))
+    new = [(text.format(name), name) for text in said for name in (
+        "Priya Natarajan", "Chen Wei", "Oluwaseun Adeyemi", "Ingrid Solberg")]
+    new += [(text.format(name), None) for text in other + ["{}", "Press {}.", "\n{}\n"] for name in (
+        "Visual Studio", "Machine Learning", "Red Hat", "Green Valley", "Data Science")]
+    found = (spark.createDataFrame(new, "text string, name string")
+             .withColumn("s", personal_data.find(F.col("text"), model)).collect())
+    for r in found:
+        assert [r["text"][s["start"]:s["end"]] for s in r["s"]] == [r["name"]] * bool(r["name"]), r
+
+
 def test_redaction_replaces_spans(spark):
     # Made-up addresses.
     docs = spark.createDataFrame([("é me@x.org, 1.2.3.4!",), ("none",), (None,)], "text string")
