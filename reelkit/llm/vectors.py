@@ -118,11 +118,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10,
     ``SAMPLE``. Vectors that are null,
     zero, or hold null or non-finite components take no part, nor do those
     with another number of dimensions than most. Repeated vectors are all
-    candidates. Without usable vectors the result is empty. Other columns are
+    candidates; a repeated query is answered once. Without usable vectors the result is empty. Other columns are
     not read.
     """
     spark = vectors.sparkSession
-    rows, asked = _usable(vectors, key, vector), _usable(queries, key, vector)
+    rows, asked = _usable(vectors, key, vector), _usable(queries, key, vector).distinct()
     total = rows.count()
     sample = [r["v"] for r in rows.orderBy(F.xxhash64("id", "v")).limit(SAMPLE).collect()]
     if not sample:

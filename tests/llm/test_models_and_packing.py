@@ -286,7 +286,7 @@ def test_neighbours_of_odd_vectors(spark, monkeypatch):
     rows += [(50, None), (51, [0.0, 0.0]), (52, [None, 1.0]), (53, [float("nan"), 1.0]), (54, [1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = defaultdict(list)
-    for r in vectors.search(table, table).collect():
+    for r in vectors.search(table, table.union(table)).collect():
         got[r["query_id"]].append((r["score"], r["vec_id"]))
     usable = rows[:40]
     for i, v in usable:
