@@ -234,7 +234,8 @@ def regressions(log: DataFrame, factor: float = 1.5, size: int = BLOCK) -> DataF
     instants = (runs.groupBy(F.col("config").alias("_config"), F.col("started_at").alias("_start"))
                 .agg((F.min("at") - 1).cast("long").alias("earlier")))
     path = scratch_dir(log.sparkSession, "placed-runs")
-    (runs.join(instants, (F.col("config") == F.col("_config")) & (F.col("started_at") == F.col("_start")))
+    (runs.join(instants, (F.col("config") == F.col("_config"))
+               & (F.col("started_at") == F.col("_start")))
      .select("config", "run_id", "started_at", "time_seconds", "earlier",
              F.expr(f"earlier div {size}").alias("block"),
              F.expr(f"(place - 1) div {size}").alias("bucket")).write.parquet(path))
@@ -287,7 +288,7 @@ def _windows(placed: DataFrame, size: int) -> DataFrame:
     configuration's first, the times of all runs before it that its medians can
     fall on; ``earlier`` is how many shorter ones were left out.
 
-    Times are in buckets of ``size`` places in the order of time taken. How many runs of
+    Runs are dealt into buckets of ``size`` by the time they took. How many runs of
     each block are in each bucket tells which few buckets hold a block's medians.
     """
     counts = placed.groupBy("config", "block", "bucket").agg(F.count(F.lit(1)).alias("n"))
