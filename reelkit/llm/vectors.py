@@ -122,7 +122,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10,
     not read.
     """
     spark = vectors.sparkSession
-    rows, asked = _usable(vectors, key, vector), _usable(queries, key, vector).distinct()
+    rows = _usable(vectors, key, vector)
+    asked = _usable(queries, key, vector).distinct()
     total = rows.count()
     sample = [r["v"] for r in rows.orderBy(F.xxhash64("id", "v")).limit(SAMPLE).collect()]
     if not sample:
