@@ -3,6 +3,7 @@ stand-in model; shard laws; model gradients against finite differences; and
 learning on a separable made-up set."""
 
 import re
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pyarrow as pa
@@ -219,6 +220,24 @@ def test_tasks_that_share_batches_make_the_steps_of_one(spark, tmp_path):
     assert one.epochs[0][1] == pytest.approx(three.epochs[0][1])
 
 
+def test_workers_exchange_gradients_in_less_than_a_second(spark, tmp_path):
+    seconds = [training.fit(_separable(spark, n=120), None, LinearModel.zeros(features=64),
+                            str(tmp_path / str(size)), epochs=2, batch_size=size, shards=3).seconds
+               for size in (40, 40, 2)]
+    # 2 steps, then 40.
+    assert seconds[2] - seconds[1] < 19
+    assert not [p for p in tmp_path.glob("*/exchange/**/*") if p.is_file()]
+
+
+def test_threads_that_share_a_batch_find_its_gradient():
+    rng = np.random.default_rng(4)
+    model, x, y = ConvNet(side=8, seed=1, dtype=np.float64), rng.normal(size=(37, 64)), np.arange(37) % 10
+    loss, grad = model.loss_and_grad(x, y)
+    with ThreadPool(4) as pool:
+        shared = training._loss_and_grad(model, x, y, pool, 4)
+    assert shared[0] == pytest.approx(loss) and np.allclose(shared[1], grad, atol=1e-12)
+
+
 def test_log_names_the_trained_weights(spark, tmp_path):
     result = training.fit(_separable(spark, n=60), None, LinearModel.zeros(features=64),
                           str(tmp_path), epochs=1)
