@@ -3,6 +3,7 @@ stand-in model; shard laws; model gradients against finite differences; and
 learning on a separable made-up set."""
 
 import re
+import resource
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
@@ -238,6 +239,33 @@ def test_threads_that_share_a_batch_find_its_gradient():
     assert shared[0] == pytest.approx(loss) and np.allclose(shared[1], grad, atol=1e-12)
 
 
+def test_steps_reuse_the_memory_of_the_layers():
+    model, x, y = ConvNet(), np.random.default_rng(6).normal(size=(64, 784)), np.arange(64) % 10
+
+    def new_pages(steps):
+        before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+        for _ in range(steps):
+            model._back(x.astype(np.float32)[:16], y[:16], 16)
+        return resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before
+
+    new_pages(5)
+    # The layers' arrays of one call alone take over 2,000 pages.
+    assert new_pages(20) < 20 * 1000
+
+
+def test_training_goes_on_from_job_to_job(spark, tmp_path, monkeypatch):
+    df, jobs, train = _separable(spark, n=100), [], training._train
+    monkeypatch.setattr(training, "_train", lambda *a: jobs.append(a[7]) or train(*a))
+    whole = training.fit(df, None, LinearModel.zeros(features=64), str(tmp_path / "a"), batch_size=16)
+    assert len(jobs) == 1
+    monkeypatch.setattr(training, "JOB_ROWS", 80)
+    parts = training.fit(df, None, LinearModel.zeros(features=64), str(tmp_path / "b"), batch_size=16)
+    # 7 steps an epoch: the jobs begin and end within epochs.
+    assert [len(steps) for steps in jobs[1:]] == [5, 5, 5, 5, 1] and sum(jobs[1:], []) == jobs[0]
+    assert np.allclose(parts.model.weights, whole.model.weights)
+    assert [e[1] for e in parts.epochs] == pytest.approx([e[1] for e in whole.epochs])
+
+
 def test_log_names_the_trained_weights(spark, tmp_path):
     result = training.fit(_separable(spark, n=60), None, LinearModel.zeros(features=64),
                           str(tmp_path), epochs=1)
