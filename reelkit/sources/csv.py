@@ -8,6 +8,9 @@ counts are summed up from block to block, and each block then knows whether it
 begins inside a quoted field. A second scan joins the lines of each record and
 hands them to Spark's own parser. A record that crosses blocks is put together
 from its pieces. This needs every quote to belong to a quoted field.
+
+Files whose records all end with LF, such as those written here, need none of
+this unless they are large: Spark's reader takes each in one task and one scan.
 """
 
 from __future__ import annotations
@@ -30,30 +33,43 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+#: Bytes of a file that one task reads, at most, if LF ends its records. Spark writes a file
+#: for each partition, and 128 MB of Parquet become several times as much text.
+ONE_TASK = 512 << 20
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multiline: bool = True) -> DataFrame:
+             multiline: bool = True, lf_ends: bool = False) -> DataFrame:
     """Read headed CSV with the declared ``schema``, or infer column types
     from the whole input when no schema is given. Only inference from records
     that span lines needs one task for each file; ``multiline=False`` is for
-    files without such records."""
-    if schema is not None and multiline:
-        options = {k: v for k, v in READ_OPTIONS.items() if k != "header"} | {"multiLine": "true"}
-        row = F.from_csv("record", schema.toDDL(), options)
-        return records(spark, path).select(row.alias("row")).select("row.*")
+    files without such records. ``lf_ends`` says that LF alone ends the records,
+    as in files of ``write_csv``; those of up to ``ONE_TASK`` bytes are then scanned once."""
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", multiline)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true").option("samplingRatio", 1.0)
-    return reader.csv(path)
-
-
-def records(spark: SparkSession, path: str) -> DataFrame:
-    """(record,) for every record of the CSV files at ``path`` but their headers
-    and empty lines."""
+    if schema is None:
+        return reader.option("inferSchema", "true").option("samplingRatio", 1.0).csv(path)
+    if not multiline:
+        return reader.schema(schema).csv(path)
+    if not lf_ends:
+        return _parsed(records(spark, path), schema)
+    table = reader.schema(schema).option("lineSep", "\n").csv(path)
+    large = F.col("_metadata.file_size") > ONE_TASK
+    if table.where(large).isEmpty():
+        return table
+    return table.where(~large).unionAll(_parsed(records(spark, path, ONE_TASK), schema))
+
+
+def _parsed(found: DataFrame, schema: T.StructType) -> DataFrame:
+    options = {k: v for k, v in READ_OPTIONS.items() if k != "header"} | {"multiLine": "true"}
+    row = F.from_csv("record", schema.toDDL(), options)
+    return found.select(row.alias("row")).select("row.*")
+
+
+def records(spark: SparkSession, path: str, above: int = 0) -> DataFrame:
+    """(record,) for every record of the CSV files at ``path`` with more than
+    ``above`` bytes, but their headers and empty lines."""
     lines = (spark.read.option("lineSep", "\n").text(path)
+             .where(F.col("_metadata.file_size") > above)
              .select("value", F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.file_block_start").alias("block")))
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))

@@ -39,3 +39,26 @@ def test_line_ends_headers_and_empty_lines(spark, tmp_path, small_blocks):
         small_blocks(size)
         got = sorted(map(tuple, read_csv(spark, str(tmp_path), schema).collect()))
         assert got == [(1, "two\r\nlines"), (2, "x"), (3, "last")]
+
+
+def test_files_of_every_size_are_read_whole(spark, tmp_path, small_blocks, monkeypatch):
+    texts = [None, "", "plain", 'a,"b"', "\r", "x\r\ny\n", " kept ", "漢字\n", "\\", "NaN"]
+    rows = [(i, text, text, float("nan")) for i, text in enumerate(texts)] + [(None,) * 4] * 2
+    df = spark.createDataFrame(rows, "id long, a string, b string, x double")
+    path = str(tmp_path / "csv")
+    write_csv(df.coalesce(1), path)
+    df.limit(3).coalesce(1).write.mode("append").options(**READ_OPTIONS).csv(path)
+    want = sorted(repr(tuple(v or None for v in r)) for r in [*rows, *rows[:3]])
+    small_blocks(40)
+    sizes = sorted(f.stat().st_size for f in tmp_path.glob("csv/*.csv"))
+    assert len(sizes) == 2
+    for limit in (0, sizes[0], sizes[1]):
+        monkeypatch.setattr("reelkit.sources.csv.ONE_TASK", limit)
+        got = read_csv(spark, path, df.schema, lf_ends=True).collect()
+        assert sorted(repr(tuple(v or None for v in r)) for r in got) == want
+
+
+def test_a_file_of_usual_size_is_scanned_once(spark, tmp_path, capsys):
+    df = spark.createDataFrame([(1, "a\nb")], "n int, t string")
+    read_csv(spark, write_csv(df, str(tmp_path / "csv")), df.schema, lf_ends=True).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
