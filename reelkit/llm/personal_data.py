op9_personal_data: let searches skip to capitals and digits

Symptom: Looking for names and numbers in texts took 405 CPU seconds per GB, 381 of them in Python.
Evidence: In a profile, three quarters of the time went to the name pattern and most of the rest to the identity number pattern. Both began with a condition, so the search tried every character of a text.
Fix: The patterns now begin with the set of characters that can come first, which the search skips to, and check the conditions right behind that character. They match the same spans, which a test compares with the plain patterns.
Effect: at 0.6 GB of input CPU 516 -> 235 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4115 -> 1202 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 50 -> 18 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 261 -> 161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -33,8 +33,10 @@ KINDS = (*BASE_KINDS, "name", "identity")
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# Searches skip fast to characters that a pattern begins with. So patterns begin with a set of
+# characters, and look back from behind the first one at what must not come before it.
 # A match never starts inside a run of digits: if the run's start fails, so does the rest.
-IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
+IP = re.compile(r"([0-9](?<![0-9].)[0-9]*)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -47,9 +49,9 @@ _UPPER = f"[{''.join(filter(str.isupper, map(chr, range(0x10000))))}]"
 _LOWER = f"[{''.join(filter(str.islower, map(chr, range(0x10000))))}\u0300-\u036f]"
 #: A capital, then small letters, among them single capitals, hyphens and
 #: apostrophes, but not the "'s" of a genitive.
-_NAME = rf"{_UPPER}(?:(?:-|['’](?!s\b))?{_UPPER}?{_LOWER})+"
-NAME = re.compile(rf"\b(?!(?i:{_CUES})\b){_NAME}(?: {_NAME}){{1,2}}\b")
-IDENTITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+_REST = rf"(?:(?:-|['’](?!s\b))?{_UPPER}?{_LOWER})+"
+NAME = re.compile(rf"{_UPPER}(?<=\b.)(?<!(?=(?i:{_CUES})\b).){_REST}(?: {_UPPER}{_REST}){{1,2}}\b")
+IDENTITY = re.compile(r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 #: Frequent given names.
 GIVEN = frozenset("""
 Alexander Alice Ana Andrea Andreas Anna Anne Anthony Antonio Barbara Brian Camille Carlos Carmen

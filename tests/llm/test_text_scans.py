@@ -1,6 +1,7 @@
 """Secrets, licenses, personal data and mixing against plain loops."""
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
@@ -117,6 +118,26 @@ def test_formats_match_plain_loop_on_odd_texts(text):
     assert personal_data.formatted(text) == plain_personal(text)
 
 
+def test_patterns_begin_with_what_searches_skip_to():
+    upper, cues = personal_data._UPPER, personal_data._CUES
+    name = rf"{upper}(?:(?:-|['’](?!s\b))?{upper}?{personal_data._LOWER})+"
+    plain = {personal_data.NAME: rf"\b(?!(?i:{cues})\b){name}(?: {name}){{1,2}}\b",
+             personal_data.IDENTITY: r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+             personal_data.IP: r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)"}
+    # Made-up names and numbers, joined at random.
+    parts = ["Mr", "Name", "nom", "Señora", "Anna", "McDonald", "O'Neil", "John's", "E\u0301lodie",
+             "Jean-Luc", "Smith", "ABC", "é", "É", "_", "x", "\n", "Ⓐb", "ǅa", "漢", "123-45-6789",
+             "-", "7", "1.2.3.4", ".", "255", "٣"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choice(parts) + rng.choice(["", " ", " ", "-"]) for _ in range(9))
+             for _ in range(20000)]
+    for fast, slow in plain.items():
+        assert fast.pattern.lstrip("(").startswith("[")
+        want = [[(m.span(), m.groups()) for m in re.finditer(slow, text)] for text in texts]
+        assert sum(map(len, want)) > 100
+        assert [[(m.span(), m.groups()) for m in fast.finditer(text)] for text in texts] == want
+
+
 def test_votes_find_names_and_leave_capitalised_words(spark):
     # Made-up people.
     texts = [f"Dear all, contact: {a} {b} about this." for a in ("Maria", "Thomas", "Susan")
