@@ -13,14 +13,20 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import WindowSpec
 
 from reelkit.functions.columns import tokens
 from reelkit.operators.ranking import top_per_group
 from reelkit.session import scratch_dir
 
+#: A task can take a token's rows of so many files.
+MANY_FILES = 100_000
+#: At most so many tokens are too common for one task.
+MOST_COMMON = 10_000
+
 
 def tokenize(lines: DataFrame, col: str = "value", keep: tuple[str, ...] = ("path", "line_no"),
              name: str = "tokens") -> DataFrame:
@@ -116,14 +122,34 @@ def frequent_words(lines: DataFrame, share: float = 0.001, col: str = "value",
 def index(lines: DataFrame, scratch: str) -> DataFrame:
     """For every token and file that holds it: its occurrences ``n``, the
     ``first_line`` with it, and ``weight = n · ln(N/d)`` with ``d`` of all ``N``
-    files holding it. Rows equal in path and line_no count once. The counts are
-    written to the new folder ``scratch`` once, as they are needed twice."""
+    files holding it. Rows equal in path and line_no count once. Tasks hold successive
+    ranges of tokens. The counts are written to the new folder ``scratch`` once, as
+    finding the ranges reads them too."""
     once = lines.dropDuplicates(["path", "line_no"])
     (words(once, keep=("path", "line_no")).groupBy("word", "path")
      .agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line"))
      .write.parquet(scratch))
     found = lines.sparkSession.read.parquet(scratch)
     files = lines.select(F.count_distinct("path")).first()[0]
-    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
-    return found.join(spread, "word").select(
+    return _with_spread(found, files).select(
         "word", "path", "n", "first_line", (F.col("n") * F.log(F.lit(files) / F.col("d"))).alias("weight"))
+
+
+def _with_spread(found: DataFrame, files: int) -> DataFrame:
+    """``found`` in ranges of tokens, with the number ``d`` of rows of each token.
+    They are counted where the ranges put them together, so they move once."""
+    rows = F.count(F.lit(1))
+
+    def among(*place: str) -> WindowSpec:
+        return (Window.partitionBy(*place).orderBy("path")
+                .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    if files <= MANY_FILES:
+        return found.repartitionByRange("word").withColumn("d", rows.over(among("word")))
+    # Tokens with too many rows for one task are counted first, and dealt by path too.
+    many = max(MANY_FILES, found.count() // MOST_COMMON)
+    common = found.groupBy("word").agg(rows.alias("common")).where(F.col("common") > many)
+    return (found.join(F.broadcast(common), "word", "left")
+            .withColumn("part", F.when(F.col("common").isNotNull(), F.col("path")))
+            .repartitionByRange("word", "part")
+            .withColumn("d", F.coalesce("common", rows.over(among("word", "part")))))

text_index_job: count the files of each word where the index is sorted

Symptom: The text index shuffled 108 MB and read 136 MB of shuffled data for a corpus of about 12 MB.
Evidence: The counts of each word and file were shuffled by word for a join with the number of files, then shuffled again into the order of words. Finding the ranges for that order ran the join twice.
Fix: The counts are dealt by ranges of words once, and each word's files are counted there. Words in over 100,000 files that also make up over a ten-thousandth of the index are counted before; at most 10,000 such words are broadcast, and their rows are dealt by file too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 366 -> 330 s, shuffle 1.19 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 310 -> 243 MB; at 6 GB of input CPU 1549 -> 1186 s, shuffle 7.75 -> 4.52 GB, spill 2.03 -> 0.00 GB, read 2.21 -> 1.96 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 923 -> 654 MB; with hot keys, at 1 GB of input CPU 363 -> 330 s, shuffle 1.19 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 310 -> 243 MB.

@@ -51,7 +51,7 @@ def text_index_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     word reads only the row groups whose range holds it."""
     path = out or scratch_dir(spark, "text_index")
     (words.index(text_lines(spark, root), scratch_dir(spark, "word_files"))
-     .repartitionByRange("word", "path").sortWithinPartitions("word", "path")
+     .sortWithinPartitions("word", "path")
      .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path)
 

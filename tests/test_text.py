@@ -1,6 +1,7 @@
 """Text queries: reference SQL, brute-force checks of the approximate ones,
 and tokenising against Python's str.split()."""
 
+import math
 from collections import Counter
 
 import pytest
@@ -107,3 +108,40 @@ def test_mentions_in_every_shard(spark):
     for size in (5, 1000):
         assert set(mentions.mentions(table, wanted, "title", size).collect()) == plain
     assert not mentions.mentions(table, wanted.limit(0), "title").collect()
+
+
+def test_index_of_common_words(spark, tmp_path, monkeypatch):
+    # Made-up lines: "all" is in every file, "some" in half of them; two files are listed twice.
+    lines = [(f"f{i}", k, f"all w{i} {'some' if i % 2 else ''} all w{k}")
+             for i in range(40) for k in range(3)] + [("f40", 0, " "), (None, 0, "all"), ("f1", None, "x")]
+    df = spark.createDataFrame(lines + lines[:6], "path string, line_no long, value string")
+    count, first, spread = Counter(), {}, Counter()
+    for path, k, value in lines:
+        for word in value.split():
+            count[word, path] += 1
+            first[word, path] = min(first.get((word, path), k), k) if k is not None else k
+    for word, _ in count:
+        spread[word] += 1
+    want = {(w, p): (n, first[w, p], round(n * math.log(41 / spread[w]), 9))
+            for (w, p), n in count.items()}
+    for i, (files, most) in enumerate([(100_000, 10_000), (30, 10_000), (5, 10_000), (0, 10_000), (5, 10)]):
+        monkeypatch.setattr(words, "MANY_FILES", files)
+        monkeypatch.setattr(words, "MOST_COMMON", most)
+        got = words.index(df, str(tmp_path / str(i))).collect()
+        assert len(got) == len(want)
+        assert {(r.word, r.path): (r.n, r.first_line, round(r.weight, 9)) for r in got} == want
+
+
+def test_index_moves_counts_once(spark, sf001, tmp_path, capsys):
+    words.index(text.text_lines(spark, sf001), str(tmp_path / "counts")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_index_is_stored_in_the_order_of_words(spark, sf001, tmp_path):
+    text.text_index_job(spark, sf001, str(tmp_path / "index"))
+    parts = [[(r.word, r.path) for r in spark.read.parquet(str(f)).collect()]
+             for f in sorted(tmp_path.glob("index/part-*"))]
+    assert all(rows == sorted(rows) for rows in parts)
+    ranges = [(rows[0][0], rows[-1][0]) for rows in parts if rows]
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
