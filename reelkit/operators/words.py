text_index_job: count neighbouring lines of a file in one task

Symptom: The counts of words in files took more shuffled data than the text itself, and the more tasks there were, the more of it.
Evidence: Removing repeated lines scattered the lines of a file over all tasks. Each task then passed on its own count of the same word and file: 1,481,442 rows for an index of 870,380.
Fix: Blocks of 1000 neighbouring lines stay together, so a long file still goes to many tasks. The counts are stored sorted by word, which makes them smaller when they move into ranges of words.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 366 -> 330 s, shuffle 1.19 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 310 -> 243 MB; at 6 GB of input CPU 1549 -> 1186 s, shuffle 7.75 -> 4.52 GB, spill 2.03 -> 0.00 GB, read 2.21 -> 1.96 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 923 -> 654 MB; with hot keys, at 1 GB of input CPU 363 -> 330 s, shuffle 1.19 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 310 -> 243 MB.

@@ -22,6 +22,8 @@ from reelkit.functions.columns import tokens
 from reelkit.operators.ranking import top_per_group
 from reelkit.session import scratch_dir
 
+#: Neighbouring lines of a file that one task counts together.
+BLOCK_LINES = 1000
 #: A task can take a token's rows of so many files.
 MANY_FILES = 100_000
 #: At most so many tokens are too common for one task.
@@ -125,16 +127,25 @@ def index(lines: DataFrame, scratch: str) -> DataFrame:
     files holding it. Rows equal in path and line_no count once. Tasks hold successive
     ranges of tokens. The counts are written to the new folder ``scratch`` once, as
     finding the ranges reads them too."""
-    once = lines.dropDuplicates(["path", "line_no"])
-    (words(once, keep=("path", "line_no")).groupBy("word", "path")
-     .agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line"))
-     .write.parquet(scratch))
+    _counts(lines).write.parquet(scratch)
     found = lines.sparkSession.read.parquet(scratch)
     files = lines.select(F.count_distinct("path")).first()[0]
     return _with_spread(found, files).select(
         "word", "path", "n", "first_line", (F.col("n") * F.log(F.lit(files) / F.col("d"))).alias("weight"))
 
 
+def _counts(lines: DataFrame) -> DataFrame:
+    """Occurrences and first line of every token in every file. Neighbouring lines
+    stay in one task, so it passes on few counts for each file. Tasks sort their
+    counts by token, which makes them small to store and to move."""
+    block = F.floor(F.col("line_no") / BLOCK_LINES)
+    once = (lines.withColumn("block", block).repartition("path", "block")
+            .dropDuplicates(["path", "block", "line_no"]))
+    return (words(once, keep=("path", "line_no")).groupBy("word", "path")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line"))
+            .sortWithinPartitions("word", "path"))
+
+
 def _with_spread(found: DataFrame, files: int) -> DataFrame:
     """``found`` in ranges of tokens, with the number ``d`` of rows of each token.
     They are counted where the ranges put them together, so they move once."""

@@ -138,6 +138,12 @@ def test_index_moves_counts_once(spark, sf001, tmp_path, capsys):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_neighbouring_lines_are_counted_in_one_task(spark, sf001, capsys):
+    words._counts(text.text_lines(spark, sf001)).explain()
+    moves = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert len(moves) == 2 and "hashpartitioning(path" in moves[1] and "block" in moves[1]
+
+
 def test_index_is_stored_in_the_order_of_words(spark, sf001, tmp_path):
     text.text_index_job(spark, sf001, str(tmp_path / "index"))
     parts = [[(r.word, r.path) for r in spark.read.parquet(str(f)).collect()]
